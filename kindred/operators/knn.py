@@ -161,12 +161,33 @@ def knn_join(
     # Block ids are ints on both sides: the two sides of a cogroup must hash equal keys alike.
     q_rep = q.withColumn("_qb", _block_of("_qk", bq)).withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
     c_rep = c.withColumn("_cb", _block_of("_ck", bc)).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-    arrow_key = pa.string() if qk_type.simpleString() == "string" else pa.int64()
+    return rank_block_pairs(q_rep, c_rep, ["_qb", "_cb"], k, dim=dim, query_key=query_key,
+                            query_key_type=qk_type.simpleString(), neighbour_key=out_key)
+
+
+def rank_block_pairs(
+    q_keyed: DataFrame,
+    c_keyed: DataFrame,
+    group_cols: list[str],
+    k: int,
+    *,
+    dim: int,
+    query_key: str,
+    query_key_type: str,
+    neighbour_key: str,
+) -> DataFrame:
+    """Score query rows ``(_qk, _v, group...)`` against corpus rows ``(_ck, _v, group...)`` that share
+    the same group key, and keep each query's ``k`` best over all its groups.
+
+    Each (query, corpus row) pair must meet in at most one group.  The group columns must have
+    the same types on both sides.
+    """
+    arrow_key = pa.string() if query_key_type == "string" else pa.int64()
     out_schema = pa.schema([("_qk", arrow_key), ("_ck", pa.int64()), ("_d", pa.float64())])
-    spark_schema = f"_qk {qk_type.simpleString()}, _ck bigint, _d double"
+    spark_schema = f"_qk {query_key_type}, _ck bigint, _d double"
     scored = (
-        q_rep.groupBy("_qb", "_cb")
-        .cogroup(c_rep.groupBy("_qb", "_cb"))
+        q_keyed.select("_qk", "_v", *group_cols).groupBy(*group_cols)
+        .cogroup(c_keyed.select("_ck", "_v", *group_cols).groupBy(*group_cols))
         .applyInArrow(_score_blocks(dim, k, out_schema), spark_schema)
     )
     dist = F.least(F.greatest(F.col("_d"), F.lit(0.0)), F.lit(2.0))
@@ -177,7 +198,7 @@ def knn_join(
     return ranked.where(F.col("rank") <= k).select(
         F.col("_qk").alias(query_key),
         F.col("rank").cast("int").alias("rank"),
-        F.col("_ck").alias(out_key),
+        F.col("_ck").alias(neighbour_key),
         F.col("_d").alias("distance"),
     )
 
@@ -233,8 +254,11 @@ def pairs_within(
     parallelism = spark.sparkContext.defaultParallelism
     blocks = max(_blocks(n, dim), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n // 64)))
     b = _block_of("_ck", blocks)
-    left = v.withColumn("_i", b).withColumn("_j", F.explode(F.sequence(F.col("_i"), F.lit(blocks - 1))))
-    right = v.withColumn("_j", b).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_j"))))
+    # Each side gets its own column aliases: the optimizer must not mix up the two uses of ``v``.
+    left = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_i"))
+    left = left.select("_ck", "_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(blocks - 1))).alias("_j"))
+    right = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_j"))
+    right = right.select("_ck", "_v", F.explode(F.sequence(F.lit(0), F.col("_j"))).alias("_i"), "_j")
     out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64()), ("distance", pa.float64())])
     return (
         left.groupBy("_i", "_j")
