@@ -56,8 +56,8 @@ s AS (
 ), v AS (
   SELECT DISTINCT id FROM ticket_vectors
   WHERE model = 'embed-a' AND len(embedding) = 64
-    AND list_bool_and(list_transform(embedding, x -> x IS NOT NULL AND isfinite(x)))
-    AND list_bool_or(list_transform(embedding, x -> x <> 0))
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
 )
 SELECT count(*) AS tickets,
        count(q.accepted_answer_id) AS with_accepted_id,

@@ -87,7 +87,7 @@ def prepare_tickets(questions: DataFrame, answers: DataFrame, limit: int | None
     cleaned = q.select(
         "id", "title", strip_html("body").alias("clean_question_body"), "accepted_answer_id"
     ).withColumn("content", ticket_content("title", "clean_question_body"))
-    one_answer = distinct_answers(answers) if "parent_id" in answers.columns else answers
+    one_answer = distinct_answers(answers.select("id", "body"))
     joined = A.attach_answers(cleaned, one_answer)
     return joined.select(*schemas.TICKETS.fieldNames())
 

@@ -26,13 +26,13 @@ STORED_VECTOR_MATCHES_SQL = """
 WITH usable AS (
   SELECT * FROM (SELECT DISTINCT * FROM ticket_vectors)
   WHERE model = 'embed-a' AND len(embedding) = 64
-    AND list_bool_and(list_transform(embedding, x -> x IS NOT NULL AND isfinite(x)))
-    AND list_bool_or(list_transform(embedding, x -> x <> 0))
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
 ), req AS (
   SELECT * FROM request_vectors
   WHERE model = 'embed-a' AND len(embedding) = 64
-    AND list_bool_and(list_transform(embedding, x -> x IS NOT NULL AND isfinite(x)))
-    AND list_bool_or(list_transform(embedding, x -> x <> 0))
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
     AND request_id IN (SELECT request_id FROM search_log)
 ), scored AS (
   SELECT r.request_id, u.id,
