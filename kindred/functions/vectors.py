@@ -2,14 +2,15 @@
 
 The checks are built-in higher-order functions, linear in the vector width.  The hashed embedder
 does its tokenising and MD5 hashing with built-in functions as well; only the last step, adding
-the signed token codes into a dense vector, runs in an Arrow-batched pandas UDF, because Spark has
-no built-in scatter-add into an array.
+the signed token codes into a dense vector, runs in an Arrow UDF (one NumPy ``bincount`` per
+batch, no per-row Python objects), because Spark has no built-in scatter-add into an array.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,17 +88,35 @@ def token_codes(text: Column | str) -> Column:
     )
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _dense_from_codes(codes: pd.Series) -> pd.Series:
-    """Scatter-add signed token codes into 1024-entry vectors; no codes gives NULL."""
+def _scatter(codes: pa.Array, weights: pa.Array | None) -> tuple[np.ndarray, np.ndarray]:
+    """Add signed (and optionally weighted) token codes into one dense row per list."""
     n = len(codes)
-    lengths = np.fromiter((0 if c is None else len(c) for c in codes), dtype=np.int64, count=n)
-    out = np.zeros((n, HASHED_DIM), dtype=np.float64)
-    if lengths.sum():
-        flat = np.concatenate([c for c in codes if c is not None and len(c)]).astype(np.int64)
-        rows = np.repeat(np.arange(n), lengths)
-        np.add.at(out, (rows, flat >> 1), 1.0 - 2.0 * (flat & 1))
-    return pd.Series([list(out[i]) if lengths[i] else None for i in range(n)])
+    lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = pc.list_flatten(codes).to_numpy(zero_copy_only=False).astype(np.int64)
+    signs = 1.0 - 2.0 * (flat & 1)
+    if weights is not None:
+        signs = signs * pc.list_flatten(weights).to_numpy(zero_copy_only=False).astype(np.float64)
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+    dense = np.bincount(rows * HASHED_DIM + (flat >> 1), weights=signs, minlength=n * HASHED_DIM)
+    return dense.reshape(n, HASHED_DIM), lengths
+
+
+def _as_list_array(dense: np.ndarray, valid: np.ndarray) -> pa.Array:
+    n = dense.shape[0]
+    offsets = pa.array(np.arange(0, (n + 1) * HASHED_DIM, HASHED_DIM, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(dense.ravel()), mask=pa.array(~valid))
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _dense_from_codes(codes: pa.Array) -> pa.Array:
+    """Scatter-add signed token codes into 1024-entry vectors; no codes gives NULL."""
+    dense, lengths = _scatter(codes, None)
+    return _as_list_array(dense, lengths > 0)
+
+
+# Declared nondeterministic only so that the optimizer evaluates it once: a filter on its result
+# would otherwise be pushed below the projection and run the whole UDF a second time.
+_dense_from_codes = _dense_from_codes.asNondeterministic()
 
 
 def hashed_embedding(text: Column | str) -> Column:
@@ -107,20 +126,14 @@ def hashed_embedding(text: Column | str) -> Column:
     return _dense_from_codes(token_codes(text))
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _weighted_dense(codes: pd.Series, weights: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _weighted_dense(codes: pa.Array, weights: pa.Array) -> pa.Array:
     """Scatter-add signed, weighted token codes; NULL when there are no tokens or all entries are 0."""
-    n = len(codes)
-    lengths = np.fromiter((0 if c is None else len(c) for c in codes), dtype=np.int64, count=n)
-    out = np.zeros((n, HASHED_DIM), dtype=np.float64)
-    if lengths.sum():
-        flat = np.concatenate([c for c in codes if c is not None and len(c)]).astype(np.int64)
-        w = np.concatenate([np.asarray(x, dtype=np.float64) for c, x in zip(codes, weights)
-                            if c is not None and len(c)])
-        rows = np.repeat(np.arange(n), lengths)
-        np.add.at(out, (rows, flat >> 1), (1.0 - 2.0 * (flat & 1)) * w)
-    nonzero = np.any(out != 0.0, axis=1)
-    return pd.Series([list(out[i]) if nonzero[i] else None for i in range(n)])
+    dense, _ = _scatter(codes, weights)
+    return _as_list_array(dense, np.any(dense != 0.0, axis=1))
+
+
+_weighted_dense = _weighted_dense.asNondeterministic()
 
 
 def weighted_hashed_embedding(codes: Column, weights: Column) -> Column:

@@ -50,6 +50,24 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return m / np.sqrt(np.einsum("ij,ij->i", m, m))[:, None]
 
 
+def _norms(m: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", m, m))
+
+
+# Integers up to this size are exact in float32, and so are their sums while they stay below it.
+FLOAT32_EXACT = float(2 ** 24)
+
+
+def _dots(q: np.ndarray, c: np.ndarray, integer_valued: bool) -> np.ndarray:
+    """``q @ c.T`` in double precision.  Integer-valued blocks whose products and sums provably
+    stay below 2^24 are multiplied in float32, which is then exact and twice as fast."""
+    if integer_valued and q.size and c.size:
+        bound = float(np.abs(q).max()) * float(np.abs(c).max()) * q.shape[1]
+        if bound < FLOAT32_EXACT:
+            return (q.astype(np.float32) @ c.astype(np.float32).T).astype(np.float64)
+    return q @ c.T
+
+
 def _candidates(dist: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indices of a candidate set per row that contains the row's top ``k`` under
     the order (distance rounded to 9 decimals, id).
@@ -89,18 +107,20 @@ def _candidates(dist: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray,
     return rows[keep], cols[keep]
 
 
-def _score_blocks(dim: int, k: int, out_schema: pa.Schema):
+def _score_blocks(dim: int, k: int, out_schema: pa.Schema, integer_valued: bool = False):
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return out_schema.empty_table()
-        q = _unit_rows(_matrix(left.column("_v"), dim))
-        c = _unit_rows(_matrix(right.column("_v"), dim))
+        q = _matrix(left.column("_v"), dim)
+        c = _matrix(right.column("_v"), dim)
+        qn, cn = _norms(q), _norms(c)
         cids = np.asarray(right.column("_ck").to_numpy(), dtype=np.int64)
         kk = min(k, c.shape[0])
         step = max(1, TILE_ENTRIES // max(1, c.shape[0]))
         q_idx, c_idx, dists = [], [], []
         for lo in range(0, q.shape[0], step):
-            dist = 1.0 - q[lo:lo + step] @ c.T
+            dots = _dots(q[lo:lo + step], c, integer_valued)
+            dist = 1.0 - dots / (qn[lo:lo + step, None] * cn[None, :])
             rows, cols = _candidates(dist, cids, kk)
             q_idx.append(rows + lo)
             c_idx.append(cols)
@@ -124,6 +144,21 @@ def _blocks(rows: int, dim: int) -> int:
     return max(1, math.ceil(rows / per_block))
 
 
+def _block_counts(n_q: int, n_c: int, dim: int, parallelism: int) -> tuple[int, int]:
+    """Query and corpus block counts: each block fits the memory budget, there are at least as
+    many block pairs as task slots (where the data allows), and the rows copied across blocks,
+    ``n_q * bc + n_c * bq``, are as few as possible."""
+    bq_min, bc_min = _blocks(n_q, dim), _blocks(n_c, dim)
+    bq_cap, bc_cap = max(bq_min, n_q // 64, 1), max(bc_min, n_c // 64, 1)
+    best = None
+    for bq in range(bq_min, min(bq_cap, bq_min + parallelism) + 1):
+        bc = min(max(bc_min, math.ceil(parallelism / bq)), bc_cap)
+        cost = n_q * bc + n_c * bq
+        if best is None or cost < best[0]:
+            best = (cost, bq, bc)
+    return best[1], best[2]
+
+
 def knn_join(
     queries: DataFrame,
     corpus: DataFrame,
@@ -135,34 +170,43 @@ def knn_join(
     query_vector: str = "embedding",
     corpus_vector: str = "embedding",
     neighbour_key: str | None = None,
+    integer_valued: bool = False,
+    row_counts: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For every usable query vector, its ``k`` nearest usable corpus vectors by cosine distance.
 
     Keys must be unique on each side.  Returns ``(query_key, rank, neighbour_key, distance)`` with
     ``rank`` 1..k (fewer when the corpus is smaller) and ``distance = 1 - a.b / (|a| |b|)`` in double
     precision, with tiny negative rounding lifted to 0.
+
+    ``integer_valued`` declares that all vector entries are integers below 2^24 (hashed token
+    counts): they then travel as floats, exactly, at half the bytes.  ``row_counts`` may give
+    known (or upper-bound) row counts of both sides instead of counting them.
     """
     out_key = neighbour_key or corpus_key
-    q = queries.select(F.col(query_key).alias("_qk"), F.col(query_vector).alias("_v")).where(is_usable("_v", dim))
-    c = corpus.select(F.col(corpus_key).cast("long").alias("_ck"), F.col(corpus_vector).alias("_v")).where(
-        is_usable("_v", dim)
-    )
+    wire = "array<float>" if integer_valued else None
+    q = queries.select(F.col(query_key).alias("_qk"), F.col(query_vector).alias("_v"))
+    c = corpus.select(F.col(corpus_key).cast("long").alias("_ck"), F.col(corpus_vector).alias("_v"))
     spark = queries.sparkSession
-    n_q, n_c = q.count(), c.count()
     qk_type = queries.schema[query_key].dataType
+    # Row counts size the blocks.  They are taken before the vectors are checked, so a vector
+    # computed on the fly (an embedding UDF) is not evaluated for them; an upper bound suffices.
+    n_q, n_c = (q.count(), c.count()) if row_counts is None else row_counts
     if n_q == 0 or n_c == 0 or k <= 0:
         return spark.createDataFrame([], f"{query_key} {qk_type.simpleString()}, rank int, {out_key} bigint, distance double")
-
-    parallelism = spark.sparkContext.defaultParallelism
-    bq = _blocks(n_q, dim)
-    bc = _blocks(n_c, dim)
-    bc = max(bc, min(math.ceil(parallelism / bq), max(1, n_c // 64)))
+    q = q.where(is_usable("_v", dim))
+    c = c.where(is_usable("_v", dim))
+    if wire:
+        q = q.withColumn("_v", F.col("_v").cast(wire))
+        c = c.withColumn("_v", F.col("_v").cast(wire))
+    bq, bc = _block_counts(n_q, n_c, dim, spark.sparkContext.defaultParallelism)
 
     # Block ids are ints on both sides: the two sides of a cogroup must hash equal keys alike.
     q_rep = q.withColumn("_qb", _block_of("_qk", bq)).withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
     c_rep = c.withColumn("_cb", _block_of("_ck", bc)).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
     return rank_block_pairs(q_rep, c_rep, ["_qb", "_cb"], k, dim=dim, query_key=query_key,
-                            query_key_type=qk_type.simpleString(), neighbour_key=out_key)
+                            query_key_type=qk_type.simpleString(), neighbour_key=out_key,
+                            integer_valued=integer_valued)
 
 
 def rank_block_pairs(
@@ -175,6 +219,7 @@ def rank_block_pairs(
     query_key: str,
     query_key_type: str,
     neighbour_key: str,
+    integer_valued: bool = False,
 ) -> DataFrame:
     """Score query rows ``(_qk, _v, group...)`` against corpus rows ``(_ck, _v, group...)`` that share
     the same group key, and keep each query's ``k`` best over all its groups.
@@ -188,7 +233,7 @@ def rank_block_pairs(
     scored = (
         q_keyed.select("_qk", "_v", *group_cols).groupBy(*group_cols)
         .cogroup(c_keyed.select("_ck", "_v", *group_cols).groupBy(*group_cols))
-        .applyInArrow(_score_blocks(dim, k, out_schema), spark_schema)
+        .applyInArrow(_score_blocks(dim, k, out_schema, integer_valued), spark_schema)
     )
     dist = F.least(F.greatest(F.col("_d"), F.lit(0.0)), F.lit(2.0))
     ranked = scored.withColumn("_d", dist).withColumn(

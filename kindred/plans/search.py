@@ -88,13 +88,15 @@ def search(
     *,
     dim: int,
     k: int = DEFAULT_K,
+    integer_valued: bool = False,
 ) -> DataFrame:
     """For every request vector, the ``k`` nearest corpus vectors with their ticket text.
 
     ``requests``: ``request_id, embedding``; ``corpus_vectors``: ``id, embedding``; ``tickets``: at
-    least ``id, title, clean_question_body, clean_answer_body``.
+    least ``id, title, clean_question_body, clean_answer_body``.  ``integer_valued`` marks hashed
+    token-count vectors (see :func:`kindred.operators.knn.knn_join`).
     """
-    neighbours = knn_join(requests, corpus_vectors, k, dim=dim)
+    neighbours = knn_join(requests, corpus_vectors, k, dim=dim, integer_valued=integer_valued)
     return attach_ticket_text(neighbours, tickets)
 
 
@@ -111,7 +113,7 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
     """Search a corpus built with the offline models using the hashed embedding of each request's
     raw query text (or, with ``summarise``, of its lead-sentence summary)."""
     vectors = corpus.where(F.col("embedding").isNotNull()).select("id", "embedding")
-    return search(text_requests(search_log, summarise), vectors, corpus, dim=HASHED_DIM, k=k)
+    return search(text_requests(search_log, summarise), vectors, corpus, dim=HASHED_DIM, k=k, integer_valued=True)
 
 
 # ---------------------------------------------------------------------------------------------
