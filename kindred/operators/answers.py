@@ -27,8 +27,14 @@ def attach_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
     ``questions`` must hold one row per id and ``answers`` one row per id.  Questions without an
     answer id, with a dangling id or with a NULL answer body keep a NULL ``clean_answer_body``.
+
+    Most questions have no accepted answer.  In a shuffle join every NULL key lands in the same
+    task, so those questions bypass the join and get a typed NULL instead.
     """
     used = accepted_answers(answers.select("id", "body"), questions)
     cleaned = used.select(F.col("id").alias("_aid"), strip_html("body").alias("clean_answer_body"))
-    joined = questions.join(cleaned, questions["accepted_answer_id"] == cleaned["_aid"], "left")
-    return joined.drop("_aid")
+    has_id = questions.where(F.col("accepted_answer_id").isNotNull())
+    joined = has_id.join(cleaned, has_id["accepted_answer_id"] == cleaned["_aid"], "left").drop("_aid")
+    unanswered = questions.where(F.col("accepted_answer_id").isNull()).withColumn(
+        "clean_answer_body", F.lit(None).cast("string"))
+    return joined.unionByName(unanswered)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.config import checkpoint_root
+from kindred.operators.skew import salted_join
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
@@ -30,13 +31,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id")
     labels = labels.checkpoint()
     for _ in range(max_rounds):
-        via_edges = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(
+        # A hub vertex has many edges, and a component's smallest id becomes the label of many
+        # vertices: both lookups are salted joins, so neither lands in one task.
+        via_edges = salted_join(both, labels.withColumnRenamed("id", "b"), ["b"], spread_by=["a"]).groupBy("a").agg(
             F.min("label").alias("nlabel"))
         stepped = labels.join(via_edges.withColumnRenamed("a", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        jumped = stepped.alias("v").join(
-            stepped.alias("p"), F.col("v.label") == F.col("p.id"), "left"
-        ).select(F.col("v.id").alias("id"), F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"))
+        parents = stepped.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
+        jumped = salted_join(stepped, parents, ["label"], "left", spread_by=["id"]).select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
         jumped = jumped.checkpoint()
         changed = jumped.join(labels, "id").where(jumped["label"] != labels["label"]).limit(1).count()
         labels = jumped

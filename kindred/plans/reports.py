@@ -13,6 +13,7 @@ from kindred.config import MODEL_A, STORED_DIM
 from kindred.functions import json_fields as J
 from kindred.functions.text import normalise_key, query_text, strip_html, ticket_content
 from kindred.functions.vectors import is_usable
+from kindred.operators.skew import salted_join
 from kindred.operators.versions import current_questions, one_per_key
 from kindred.plans.ingest import dedupe_replays, parse_search_requests
 from kindred.sources import tables
@@ -79,7 +80,8 @@ def exact_duplicates(questions: DataFrame) -> DataFrame:
     """Questions whose normalised content equals another question's: ``id, group_id, group_size``.
 
     The group is found by one aggregation on the key (count and smallest id), joined back to the
-    members; no group is ever collected into a list, so a hot key costs no more than any other.
+    members with a salted join; no group is ever collected into a list, and a key shared by a third
+    of the questions is split over many tasks.
     """
     current = current_questions(questions)
     keyed = current.select("id", normalise_key(ticket_content("title", strip_html("body"))).alias("key")).where(
@@ -88,7 +90,7 @@ def exact_duplicates(questions: DataFrame) -> DataFrame:
     groups = keyed.groupBy("key").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")).where(
         F.col("group_size") >= 2
     )
-    return keyed.join(groups, "key").select("id", "group_id", "group_size")
+    return salted_join(keyed, groups, ["key"], spread_by=["id"]).select("id", "group_id", "group_size")
 
 
 def tickets_needing_refresh(questions: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:

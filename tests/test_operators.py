@@ -172,3 +172,16 @@ def test_cell_search_is_exact_on_returned_pairs_and_recalls_well(spark):
         assert r["distance"] == pytest.approx(1 - a @ b / np.linalg.norm(a) / np.linalg.norm(b), abs=1e-9)
         hits += r["id"] in exact[r["request_id"]]
     assert hits / (5 * len(queries)) >= 0.9
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from kindred.operators.skew import salted_join
+
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(999, None)],
+                                "id bigint, key string")
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "key string, w int")
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in big.join(small, ["key"], how).select("id", "key", "w").collect())
+        salted = sorted(tuple(r) for r in salted_join(big, small, ["key"], how, salts=5, spread_by=["id"])
+                        .select("id", "key", "w").collect())
+        assert salted == plain
