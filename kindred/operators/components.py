@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         jumped = salted_join(stepped, parents, ["label"], "left", spread_by=["id"]).select(
             "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
         jumped = jumped.checkpoint()
-        changed = jumped.join(labels, "id").where(jumped["label"] != labels["label"]).limit(1).count()
+        previous = labels.withColumnRenamed("label", "_previous")
+        changed = jumped.join(previous, "id").where(F.col("label") != F.col("_previous")).limit(1).count()
         labels = jumped
         if changed == 0:
             break
