@@ -27,8 +27,16 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def current_questions(questions: DataFrame) -> DataFrame:
-    """The current version of every question: the row with the latest ``last_activity_date``."""
+def current_questions(questions: DataFrame, *columns: str) -> DataFrame:
+    """The current version of every question: the row with the latest ``last_activity_date``.
+
+    With ``columns`` only ``id``, those columns and ``last_activity_date`` are kept.  Name them
+    when a job needs few columns: the newest row is chosen by packing the other columns into one
+    value, which the optimizer cannot prune afterwards, so projecting first keeps the Parquet scan
+    to the columns the job reads."""
+    if columns:
+        keep = ["id"] + [c for c in columns if c not in ("id", "last_activity_date")] + ["last_activity_date"]
+        questions = questions.select(*keep)
     return latest_by(questions, "id", "last_activity_date")
 
 

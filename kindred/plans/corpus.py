@@ -341,7 +341,7 @@ def run_reembed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switch the corpus vectors to the other stored model and record that model with them."""
     q, _, _, vectors = _raw(spark, data_dir)
     location = new_workspace(spark, "reembedded")
-    out = reembed(current_questions(q), vectors, MODEL_B, STORED_DIM)
+    out = reembed(current_questions(q, "last_activity_date"), vectors, MODEL_B, STORED_DIM)
     stored = store.replace_table(out, location)
     store.record_embedder(spark, location, MODEL_B, STORED_DIM)
     return stored

@@ -82,7 +82,8 @@ def prepare_tickets(questions: DataFrame, answers: DataFrame, limit: int | None
     clean_answer_body``.  Content is title, one space and the cleaned body (NULL if either is NULL).
     With ``limit`` only the lowest ids are kept, before the answer join.
     """
-    current = current_questions(questions) if "last_activity_date" in questions.columns else questions
+    current = (current_questions(questions, "title", "body", "accepted_answer_id")
+               if "last_activity_date" in questions.columns else questions)
     q = limit_questions(current.select("id", "title", "body", "accepted_answer_id"), limit)
     cleaned = q.select(
         "id", "title", strip_html("body").alias("clean_question_body"), "accepted_answer_id"
@@ -124,7 +125,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def run_limit_questions(spark: SparkSession, data_dir: str, n: int | None = 10000) -> DataFrame:
     """The ``n`` lowest current question ids with their raw fields."""
-    current = current_questions(tables.questions(spark, data_dir))
+    current = current_questions(tables.questions(spark, data_dir), "title", "body", "accepted_answer_id")
     return limit_questions(current.select("id", "title", "body", "accepted_answer_id"), n)
 
 
@@ -140,7 +141,7 @@ def run_strip_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ticket_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current question's content text: title, one space, cleaned body."""
-    current = current_questions(tables.questions(spark, data_dir))
+    current = current_questions(tables.questions(spark, data_dir), "title", "body")
     return current.select("id", ticket_content("title", strip_html("body")).alias("content"))
 
 
@@ -173,7 +174,7 @@ def run_project_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summarisation prompt of each current question."""
-    current = current_questions(tables.questions(spark, data_dir))
+    current = current_questions(tables.questions(spark, data_dir), "title", "body")
     return current.select("id", summary_prompt("title", strip_html("body")).alias("prompt"))
 
 

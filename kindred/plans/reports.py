@@ -83,7 +83,7 @@ def exact_duplicates(questions: DataFrame) -> DataFrame:
     members with a salted join; no group is ever collected into a list, and a key shared by a third
     of the questions is split over many tasks.
     """
-    current = current_questions(questions)
+    current = current_questions(questions, "title", "body")
     keyed = current.select("id", normalise_key(ticket_content("title", strip_html("body"))).alias("key")).where(
         F.col("key").isNotNull()
     )
@@ -96,7 +96,7 @@ def exact_duplicates(questions: DataFrame) -> DataFrame:
 def tickets_needing_refresh(questions: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:
     """Questions to re-summarise and re-embed, with the first reason that applies:
     'no_summary', 'stale_summary' (latest reply older than the latest edit) or 'no_vector'."""
-    current = current_questions(questions).select("id", "last_activity_date")
+    current = current_questions(questions, "last_activity_date")
     latest = replies.groupBy("id").agg(F.max("replied_at").alias("_replied"))
     usable = (
         one_per_key(vectors.where(F.col("model") == MODEL_A), ["id", "model"])
