@@ -204,3 +204,30 @@ def test_jobs_run_on_the_smallest_tables(spark):
     assert got.columns == schemas.MATCH_COLUMNS
     counts = got.groupBy("request_id").count().collect()
     assert counts and all(1 <= r["count"] <= 5 for r in counts)
+
+
+def test_insights_on_built_rows(spark):
+    from kindred.plans.insights import answer_latency_by_product, quality_by_product, unanswered_repeated_issues
+
+    t1 = T0 + dt.timedelta(hours=10)
+    questions = spark.createDataFrame(
+        [(1, "a", "b", 10, "alpha|x", None, T0, T0), (2, "c", "d", None, "alpha", None, T0, T0),
+         (3, "e", "f", 11, "beta|y|z", None, T0, T0), (3, "e", "f", 12, "beta|y|z", None, T0, t1),
+         (4, "g", "h", 99, "beta", None, T0, T0)], schemas.QUESTIONS)
+    answers = spark.createDataFrame(
+        [(10, 1, "x", None, T0 + dt.timedelta(hours=2), 1), (11, 3, "y", None, T0 + dt.timedelta(hours=1), 1),
+         (12, 3, "z", None, T0 + dt.timedelta(hours=4), 1)], schemas.ANSWERS)
+    latency = {r["product"]: (r["answered"], r["mean_hours"]) for r in answer_latency_by_product(questions, answers).collect()}
+    assert latency == {"alpha": (1, 2.0), "beta": (1, 4.0)}
+    matches = spark.createDataFrame(
+        [("r1", 1, 1, "a", "b", "x", 0.1), ("r1", 2, 3, "e", "f", "z", 0.2), ("r2", 1, 2, "c", "d", None, 0.3),
+         ("r3", 1, 3, "e", "f", None, 0.5)], schemas.MATCHES)
+    quality = {r["product"]: (r["searches"], r["answered_best"]) for r in quality_by_product(matches, questions).collect()}
+    assert quality == {"alpha": (2, 1), "beta": (1, 0)}
+    # Made-up search requests: r2 and r3 repeat one issue, r1 and r4 another.
+    log = spark.createDataFrame(
+        [("r1", at(0), '{"title": "A", "description": "b"}'), ("r4", at(5), '{"title": "a ", "description": "B"}'),
+         ("r2", at(1), '{"title": "Same", "description": "issue"}'), ("r3", at(2), '{"title": "same", "description": "issue"}')],
+        schemas.SEARCH_LOG)
+    gaps = [(r["query_key"], r["requests"], r["searched"]) for r in unanswered_repeated_issues(log, matches).collect()]
+    assert gaps == [("same issue", 2, 2)]
