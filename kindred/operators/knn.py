@@ -310,3 +310,84 @@ def pairs_within(
         .cogroup(right.groupBy("_i", "_j"))
         .applyInArrow(_pair_blocks(dim, threshold, out_schema), "id_a bigint, id_b bigint, distance double")
     )
+
+
+def _merge_links(label: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Union the node pairs ``(u, v)`` into the parent array ``label`` (roots point to themselves):
+    roots are hooked onto the smaller root, then pointers are jumped until every node points at
+    its root.  Repeats until the pairs add nothing."""
+    while True:
+        lu, lv = label[u], label[v]
+        low = np.minimum(lu, lv)
+        new = label.copy()
+        np.minimum.at(new, lu, low)
+        np.minimum.at(new, lv, low)
+        while True:
+            jumped = new[new]
+            if np.array_equal(jumped, new):
+                break
+            new = jumped
+        if np.array_equal(new, label):
+            return label
+        label = new
+
+
+def _forest_blocks(dim: int, threshold: float, out_schema: pa.Schema):
+    def links(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return out_schema.empty_table()
+        same_block = key[0] == key[1]
+        a = _unit_rows(_matrix(left.column("_v"), dim))
+        b = _unit_rows(_matrix(right.column("_v"), dim))
+        aid = np.asarray(left.column("_ck").to_numpy(), dtype=np.int64)
+        bid = np.asarray(right.column("_ck").to_numpy(), dtype=np.int64)
+        offset = 0 if same_block else len(aid)
+        ids = aid if same_block else np.concatenate([aid, bid])
+        label = np.arange(len(ids))
+        step = max(1, TILE_ENTRIES // max(1, b.shape[0]))
+        for lo in range(0, a.shape[0], step):
+            rows, cols = np.nonzero(1.0 - a[lo:lo + step] @ b.T <= threshold)
+            if len(rows):
+                label = _merge_links(label, rows + lo, cols + offset)
+        linked = np.nonzero(label != np.arange(len(ids)))[0]
+        x, y = ids[linked], ids[label[linked]]
+        return pa.table([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], schema=out_schema)
+
+    return links
+
+
+def links_within(
+    vectors: DataFrame,
+    threshold: float,
+    *,
+    dim: int,
+    key: str = "id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Edges ``(id_a, id_b)`` whose connected components equal those of every pair within cosine
+    ``threshold`` — without listing every pair.
+
+    Each block pair keeps only a spanning forest of its close pairs (each member linked to the
+    smallest member of its local group), so a group of n near-identical tickets yields about n
+    edges instead of n²/2.  Every close pair lies in exactly one block pair, whose forest connects
+    it, so the union of the forests has the same components.
+    """
+    v = vectors.select(F.col(key).cast("long").alias("_ck"), F.col(vector).alias("_v")).where(is_usable("_v", dim))
+    spark = vectors.sparkSession
+    n = v.count()
+    if n < 2:
+        return spark.createDataFrame([], "id_a bigint, id_b bigint")
+    parallelism = spark.sparkContext.defaultParallelism
+    blocks = max(_blocks(n, dim), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n // 64)))
+    b = _block_of("_ck", blocks)
+    left = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_i"))
+    left = left.select("_ck", "_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(blocks - 1))).alias("_j"))
+    right = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_j"))
+    right = right.select("_ck", "_v", F.explode(F.sequence(F.lit(0), F.col("_j"))).alias("_i"), "_j")
+    out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64())])
+    return (
+        left.groupBy("_i", "_j")
+        .cogroup(right.groupBy("_i", "_j"))
+        .applyInArrow(_forest_blocks(dim, threshold, out_schema), "id_a bigint, id_b bigint")
+        .distinct()
+    )

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kindred import schemas
+from kindred.config import new_workspace, table_path
 from kindred.functions import json_fields as J
-from kindred.plans.feedback import apply_feedback
+from kindred.plans.corpus import build_default_corpus
+from kindred.plans.feedback import added_ticket_ids, apply_feedback
+from kindred.sources import store, tables
 
 
 def read_feedback_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -109,19 +112,12 @@ def read_vote_counts(spark: SparkSession, output_location: str) -> DataFrame:
 
 
 def _feedback_glob(data_dir: str) -> str:
-    from kindred.config import table_path
-
     return table_path(data_dir, "feedback_log").replace("feedback_log.parquet", "feedback_log*.parquet")
 
 
 def run_stream_feedback_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feedback log into the offline-model corpus, stop, restart on the same checkpoint,
     and return the tickets the stream added (the restart must add nothing)."""
-    from kindred.config import new_workspace
-    from kindred.plans.corpus import build_default_corpus
-    from kindred.plans.feedback import added_ticket_ids
-    from kindred.sources import store, tables
-
     workspace = new_workspace(spark, "feedback-stream")
     corpus_location = f"{workspace}/corpus"
     build_default_corpus(tables.questions(spark, data_dir), tables.answers(spark, data_dir), corpus_location)
@@ -134,8 +130,6 @@ def run_stream_feedback_to_corpus(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_stream_feedback_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly helpful and unhelpful vote counts by send time from the feedback stream."""
-    from kindred.config import new_workspace
-
     workspace = new_workspace(spark, "vote-counts")
     query = start_vote_counts(spark, _feedback_glob(data_dir), f"{workspace}/out", f"{workspace}/checkpoint")
     query.awaitTermination()

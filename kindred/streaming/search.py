@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kindred import schemas
-from kindred.config import DEFAULT_K, STORED_DIM
+from kindred.config import DEFAULT_K, MODEL_A, STORED_DIM, new_workspace, table_path
 from kindred.operators.versions import one_per_key
+from kindred.plans.corpus import usable_vectors
 from kindred.plans.ingest import first_arrivals
+from kindred.plans.prepare import prepare_tickets
 from kindred.plans.search import search
-from kindred.sources import store
+from kindred.sources import store, tables
 
 
 def start_search_stream(
@@ -73,14 +75,9 @@ def read_stream_matches(spark: SparkSession, output_location: str) -> DataFrame:
 def run_stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the search log through the streaming search, stop, restart it on the same checkpoint
     (the restart must answer nothing again) and return every match written."""
-    from kindred.config import new_workspace, table_path
-    from kindred.plans.corpus import usable_vectors
-    from kindred.plans.prepare import prepare_tickets
-    from kindred.sources import tables
-
     workspace = new_workspace(spark, "search-stream")
     source = table_path(data_dir, "search_log").replace("search_log.parquet", "search_log*.parquet")
-    request_vectors = tables.request_vectors(spark, data_dir).where(F.col("model") == "embed-a")
+    request_vectors = tables.request_vectors(spark, data_dir).where(F.col("model") == MODEL_A)
     corpus_vectors = usable_vectors(tables.ticket_vectors(spark, data_dir))
     tickets = prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir))
     for _ in range(2):

@@ -185,3 +185,22 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         salted = sorted(tuple(r) for r in salted_join(big, small, ["key"], how, salts=5, spread_by=["id"])
                         .select("id", "key", "w").collect())
         assert salted == plain
+
+
+def test_links_within_give_the_same_groups_as_all_pairs(spark):
+    from kindred.plans.duplicates import duplicate_groups
+    from kindred.operators.knn import links_within
+
+    rng = np.random.default_rng(21)
+    hot = rng.normal(size=5)
+    rows = random_vectors(rng, 80, 5)
+    # A large group of near-identical vectors and a few chains of close ones.
+    rows += [(500 + i, (hot + rng.normal(scale=0.01, size=5)).tolist()) for i in range(120)]
+    rows += [(900 + i, (np.asarray(rows[i][1]) + rng.normal(scale=0.05, size=5)).tolist()) for i in range(10)]
+    df = as_df(spark, rows)
+    pairs = pairs_within(df, 0.03, dim=5)
+    links = links_within(df, 0.03, dim=5)
+    assert links.count() < pairs.count()
+    by_pairs = sorted(tuple(r) for r in duplicate_groups(pairs).collect())
+    by_links = sorted(tuple(r) for r in duplicate_groups(links).collect())
+    assert by_links == by_pairs
