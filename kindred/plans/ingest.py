@@ -146,6 +146,19 @@ def parse_search_requests(search_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split parsed requests into ``(valid, rejected)`` as the entry form requires: both title and
+    description need at least one character (white space counts).  Rejected rows get a
+    ``reason``: 'empty_title' or 'empty_description'."""
+    ok = F.coalesce((F.length("title") > 0) & (F.length("description") > 0), F.lit(False))
+    valid = requests.where(ok)
+    rejected = requests.where(~ok).withColumn(
+        "reason",
+        F.when(F.coalesce(F.length("title"), F.lit(0)) == 0, F.lit("empty_title")).otherwise(F.lit("empty_description")),
+    )
+    return valid, rejected
+
+
 def run_ingest_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the search log into typed requests; store the rejected bodies in a quarantine table."""
     accepted, rejected = parse_search_requests(tables.search_log(spark, data_dir))

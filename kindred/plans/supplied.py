@@ -18,6 +18,7 @@ from kindred.operators.models import (
 from kindred.plans.corpus import build_default_corpus
 from kindred.plans.ingest import parse_search_requests
 from kindred.plans.prepare import prepare_tickets
+from kindred.plans.search import search
 from kindred.sources import store, tables
 
 
@@ -44,6 +45,55 @@ def embed_texts(
     return apply_embedding_model(df, text_col, factory, dim, "embedding", batch_size)
 
 
+def build_corpus_with_models(
+    tickets: DataFrame,
+    summarizer: ModelFactory,
+    embedder: ModelFactory,
+    model_name: str,
+    dim: int,
+    location: str,
+    batch_size: int = 64,
+) -> DataFrame:
+    """Build a corpus with supplied models: summarise each ticket's content, store the summaries,
+    embed the stored summaries, and store the corpus with the embedder recorded.  Rows whose model
+    call failed keep NULL output; their errors are stored beside the corpus."""
+    spark = tickets.sparkSession
+    staging_location = f"{location.rstrip('/')}-staging"
+    summarised = apply_text_model(tickets, "content", summarizer, "summary", batch_size)
+    staged = store.replace_table(summarised, staging_location)
+    embedded = apply_embedding_model(staged, "summary", embedder, dim, "embedding", batch_size)
+    embedded = store.replace_table(embedded, f"{location.rstrip('/')}-with-errors")
+    errors = embedded.where(F.col("summary_error").isNotNull() | F.col("embedding_error").isNotNull()).select(
+        "id", "summary_error", "embedding_error")
+    store.replace_table(errors, f"{location.rstrip('/')}-model-errors")
+    stored = store.store_corpus(embedded, location, model_name, dim)
+    store.drop_table(spark, staging_location)
+    store.drop_table(spark, f"{location.rstrip('/')}-with-errors")
+    return stored
+
+
+def find_similar_with_model(
+    corpus_location: str,
+    requests: DataFrame,
+    embedder: ModelFactory,
+    model_name: str,
+    dim: int,
+    k: int = 5,
+    summarizer: ModelFactory | None = None,
+) -> DataFrame:
+    """Search a stored corpus with request texts embedded by a supplied model (optionally
+    summarised first).  ``requests``: ``request_id, title, description``.  The model must be the
+    one recorded with the corpus."""
+    spark = requests.sparkSession
+    require_model(store.read_embedder(spark, corpus_location), model_name, dim)
+    texts = requests.select("request_id", query_text("title", "description").alias("text"))
+    if summarizer is not None:
+        texts = apply_text_model(texts, "text", summarizer, "summary").select("request_id", F.col("summary").alias("text"))
+    vectors = apply_embedding_model(texts, "text", embedder, dim).select("request_id", "embedding")
+    corpus = store.scan_corpus(spark, corpus_location)
+    return search(vectors, corpus.select("id", "embedding"), corpus, dim=dim, k=k)
+
+
 def run_summarize_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries of every ticket's content from a supplied text model (here the offline
     lead-sentence model run in Python), with per-row errors."""

@@ -231,3 +231,28 @@ def test_insights_on_built_rows(spark):
         schemas.SEARCH_LOG)
     gaps = [(r["query_key"], r["requests"], r["searched"]) for r in unanswered_repeated_issues(log, matches).collect()]
     assert gaps == [("same issue", 2, 2)]
+
+
+def test_supplied_models_reproduce_the_offline_corpus_and_search(spark):
+    from kindred.operators.models import LeadSentenceModel
+    from kindred.plans.prepare import prepare_tickets
+    from kindred.plans.search import search_text
+    from kindred.plans.supplied import build_corpus_with_models, find_similar_with_model
+    from kindred.sources import tables
+
+    folder = data_dir("sf0.001")
+    q, a = tables.questions(spark, folder), tables.answers(spark, folder)
+    default_location, supplied_location = new_workspace(spark, "dc"), new_workspace(spark, "sc")
+    default = build_default_corpus(q, a, default_location)
+    supplied = build_corpus_with_models(prepare_tickets(q, a), LeadSentenceModel, HashingEmbeddingModel,
+                                        "hashed-1024", 1024, supplied_location)
+    assert sorted(map(tuple, supplied.collect())) == sorted(map(tuple, default.collect()))
+    log = tables.search_log(spark, folder)
+    from kindred.plans.ingest import parse_search_requests
+
+    requests, _ = parse_search_requests(log)
+    ours = find_similar_with_model(supplied_location, requests, HashingEmbeddingModel, "hashed-1024", 1024)
+    key = lambda df: sorted((r["request_id"], r["rank"], r["id"]) for r in df.collect())
+    assert key(ours) == key(search_text(log, default))
+    with pytest.raises(store.EmbedderMismatch):
+        find_similar_with_model(supplied_location, requests, HashingEmbeddingModel, "embed-a", 64)
