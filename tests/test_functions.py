@@ -198,3 +198,33 @@ def test_hashed_embedding_matches_python_model(spark):
         else:
             assert row["e"] == model([text])[0]
     assert got[0]["e"] == one_col(spark, ["WORLD hello"]).select(hashed_embedding("s").alias("e")).first()["e"]
+
+
+def test_summary_prompt_separator(spark):
+    from kindred.functions.text import summary_prompt
+
+    df = spark.createDataFrame([("Title", "Body"), (None, "Body")], "t string, b string")
+    spaced = [r["p"] for r in df.select(summary_prompt("t", "b", "Summarise: ").alias("p")).collect()]
+    joined = [r["p"] for r in df.select(summary_prompt("t", "b", "Summarise: ", "").alias("p")).collect()]
+    assert spaced == ["Summarise: Title Body", None]
+    assert joined == ["Summarise: TitleBody", None]
+
+
+def test_display_and_export_keep_zero_and_nulls(spark):
+    import json
+
+    from kindred import schemas
+    from kindred.plans.search import display_rows, export_rows
+
+    big_id = 2 ** 62 + 12345
+    matches = spark.createDataFrame(
+        [("r", 1, big_id, "", "   ", None, 0.0), ("r", 2, 7, "t", "q", "a", None)], schemas.MATCHES)
+    shown = {r["rank"]: r for r in display_rows(matches).collect()}
+    assert shown[1]["id_text"] == str(big_id)
+    assert (shown[1]["title"], shown[1]["question"], shown[1]["answer"]) == ("N/A", "   ", "N/A")
+    assert float(shown[1]["distance_text"]) == 0.0
+    assert shown[2]["distance_text"] == "N/A"
+    exported = {r["rank"]: json.loads(r["json"]) for r in export_rows(matches).collect()}
+    assert list(exported[1]) == ["id", "title", "clean_question_body", "clean_answer_body", "distance"]
+    assert exported[1]["id"] == big_id and exported[1]["clean_answer_body"] is None
+    assert exported[2]["distance"] is None
