@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from kindred.config import DEFAULT_K, RANK_DECIMALS
 from kindred.functions.vectors import is_usable
+from kindred.operators.skew import salted_join
 
 # Memory budget of one block of vectors inside a task (bytes, as float64).
 BLOCK_BYTES = 32 << 20
@@ -172,6 +173,7 @@ def knn_join(
     neighbour_key: str | None = None,
     integer_valued: bool = False,
     row_counts: tuple[int, int] | None = None,
+    share_identical_queries: bool = False,
 ) -> DataFrame:
     """For every usable query vector, its ``k`` nearest usable corpus vectors by cosine distance.
 
@@ -182,6 +184,10 @@ def knn_join(
     ``integer_valued`` declares that all vector entries are integers below 2^24 (hashed token
     counts): they then travel as floats, exactly, at half the bytes.  ``row_counts`` may give
     known (or upper-bound) row counts of both sides instead of counting them.
+
+    With ``share_identical_queries`` each distinct query vector is scored once (under its smallest
+    key) and its neighbours are copied to every query with that vector, through salted joins, so
+    a vector shared by a third of the queries costs one query's work and no single task.
     """
     out_key = neighbour_key or corpus_key
     wire = "array<float>" if integer_valued else None
@@ -201,6 +207,10 @@ def knn_join(
         c = c.withColumn("_v", F.col("_v").cast(wire))
     bq, bc = _block_counts(n_q, n_c, dim, spark.sparkContext.defaultParallelism)
 
+    if share_identical_queries:
+        return _share_identical(q, c, k, dim=dim, query_key=query_key, qk_type=qk_type.simpleString(),
+                                out_key=out_key, integer_valued=integer_valued, row_counts=(n_q, n_c))
+
     # Block ids are ints on both sides: the two sides of a cogroup must hash equal keys alike.
     q_rep = q.withColumn("_qb", _block_of("_qk", bq)).withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
     c_rep = c.withColumn("_cb", _block_of("_ck", bc)).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
@@ -209,6 +219,19 @@ def knn_join(
                             integer_valued=integer_valued)
 
 
+def _share_identical(q: DataFrame, c: DataFrame, k: int, *, dim: int, query_key: str, qk_type: str, out_key: str,
+                     integer_valued: bool, row_counts: tuple[int, int]) -> DataFrame:
+    # One representative key per distinct vector; arrays are valid grouping and join keys.
+    reps = q.groupBy("_v").agg(F.min("_qk").alias("_rep"))
+    members = salted_join(q, reps, ["_v"], spread_by=["_qk"]).select("_qk", "_rep")
+    found = knn_join(reps.select(F.col("_rep").alias("_qk"), "_v"), c.select(F.col("_ck").alias("_ck"), "_v"), k,
+                     dim=dim, query_key="_qk", corpus_key="_ck", query_vector="_v", corpus_vector="_v",
+                     neighbour_key="_nk", integer_valued=integer_valued, row_counts=row_counts)
+    found = found.select(F.col("_qk").alias("_rep"), "rank", "_nk", "distance")
+    out = salted_join(members, found, ["_rep"], spread_by=["_qk"])
+    return out.select(F.col("_qk").alias(query_key), "rank", F.col("_nk").alias(out_key), "distance")
+
+
 def rank_block_pairs(
     q_keyed: DataFrame,
     c_keyed: DataFrame,

@@ -71,7 +71,12 @@ def request_vectors_for(search_log: DataFrame, request_vectors: DataFrame, model
 
 def attach_ticket_text(neighbours: DataFrame, tickets: DataFrame) -> DataFrame:
     """Turn neighbour ids into match rows: title, cleaned question and answer are attached, the
-    summary, vector and answer id are not.  Neighbours without a ticket row keep NULL text."""
+    summary, vector and answer id are not.  Neighbours without a ticket row keep NULL text.
+
+    A popular ticket is the neighbour of many requests, so its id is a hot key on the neighbour
+    side.  The ticket side holds one row per id, so Spark's adaptive skew-join handling splits
+    that key's partition and copies only the matching ticket partition; salting would instead
+    copy the ticket text many times over."""
     text = tickets.select("id", "title", "clean_question_body", "clean_answer_body")
     return neighbours.join(text, "id", "left").select(*schemas.MATCH_COLUMNS)
 
@@ -96,7 +101,9 @@ def search(
     least ``id, title, clean_question_body, clean_answer_body``.  ``integer_valued`` marks hashed
     token-count vectors (see :func:`kindred.operators.knn.knn_join`).
     """
-    neighbours = knn_join(requests, corpus_vectors, k, dim=dim, integer_valued=integer_valued)
+    # Requests repeat: a trending issue arrives again and again with the same text and vector.
+    neighbours = knn_join(requests, corpus_vectors, k, dim=dim, integer_valued=integer_valued,
+                          share_identical_queries=True)
     return attach_ticket_text(neighbours, tickets)
 
 

@@ -204,3 +204,16 @@ def test_links_within_give_the_same_groups_as_all_pairs(spark):
     by_pairs = sorted(tuple(r) for r in duplicate_groups(pairs).collect())
     by_links = sorted(tuple(r) for r in duplicate_groups(links).collect())
     assert by_links == by_pairs
+
+
+def test_sharing_identical_queries_changes_nothing(spark):
+    rng = np.random.default_rng(13)
+    corpus = random_vectors(rng, 150, 6)
+    trending = rng.normal(size=6).tolist()
+    queries = [(f"q{i}", rng.normal(size=6).tolist()) for i in range(20)] + [(f"t{i}", trending) for i in range(40)]
+    q_df, c_df = as_df(spark, queries, "request_id"), as_df(spark, corpus)
+
+    def ranked(df):
+        return sorted((r["request_id"], r["rank"], r["id"], round(r["distance"], 12)) for r in df.collect())
+
+    assert ranked(knn_join(q_df, c_df, 5, dim=6, share_identical_queries=True)) == ranked(knn_join(q_df, c_df, 5, dim=6))
