@@ -15,6 +15,7 @@ from kindred.config import DEFAULT_K, HASHED_DIM, HASHED_MODEL_NAME, MODEL_A, ST
 from kindred.functions.text import lead_sentences, query_text
 from kindred.functions.vectors import hashed_embedding
 from kindred.operators.knn import knn_join
+from kindred.operators.skew import salted_join
 from kindred.operators.versions import one_per_key
 from kindred.plans.corpus import build_default_corpus, usable_vectors
 from kindred.plans.ingest import parse_feedback, parse_search_requests
@@ -94,16 +95,17 @@ def search(
     dim: int,
     k: int = DEFAULT_K,
     integer_valued: bool = False,
+    share_identical_queries: bool = False,
 ) -> DataFrame:
     """For every request vector, the ``k`` nearest corpus vectors with their ticket text.
 
     ``requests``: ``request_id, embedding``; ``corpus_vectors``: ``id, embedding``; ``tickets``: at
     least ``id, title, clean_question_body, clean_answer_body``.  ``integer_valued`` marks hashed
-    token-count vectors (see :func:`kindred.operators.knn.knn_join`).
+    token-count vectors and ``share_identical_queries`` scores each distinct request vector once
+    (see :func:`kindred.operators.knn.knn_join`).
     """
-    # Requests repeat: a trending issue arrives again and again with the same text and vector.
     neighbours = knn_join(requests, corpus_vectors, k, dim=dim, integer_valued=integer_valued,
-                          share_identical_queries=True)
+                          share_identical_queries=share_identical_queries)
     return attach_ticket_text(neighbours, tickets)
 
 
@@ -118,9 +120,23 @@ def text_requests(search_log: DataFrame, summarise: bool = False) -> DataFrame:
 
 def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, summarise: bool = False) -> DataFrame:
     """Search a corpus built with the offline models using the hashed embedding of each request's
-    raw query text (or, with ``summarise``, of its lead-sentence summary)."""
+    raw query text (or, with ``summarise``, of its lead-sentence summary).
+
+    Requests repeat (a trending issue arrives again and again with the same text), so each
+    distinct text is embedded and scored once under its smallest request id, and its matches are
+    copied to every request with that text through salted joins."""
+    accepted, _ = parse_search_requests(search_log)
+    text = query_text("title", "description")
+    if summarise:
+        text = lead_sentences(text)
+    texts = accepted.select("request_id", text.alias("_text"))
+    distinct = texts.groupBy("_text").agg(F.min("request_id").alias("_rep"))
+    queries = distinct.select(F.col("_rep").alias("request_id"), hashed_embedding("_text").alias("embedding"))
     vectors = corpus.where(F.col("embedding").isNotNull()).select("id", "embedding")
-    return search(text_requests(search_log, summarise), vectors, corpus, dim=HASHED_DIM, k=k, integer_valued=True)
+    found = search(queries, vectors, corpus, dim=HASHED_DIM, k=k, integer_valued=True)
+    members = salted_join(texts, distinct, ["_text"], spread_by=["request_id"]).select("request_id", "_rep")
+    shared = salted_join(members, found.withColumnRenamed("request_id", "_rep"), ["_rep"], spread_by=["request_id"])
+    return shared.select(*schemas.MATCH_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -132,7 +148,8 @@ def stored_vector_matches(spark: SparkSession, data_dir: str, k: int = DEFAULT_K
     requests = request_vectors_for(tables.search_log(spark, data_dir), tables.request_vectors(spark, data_dir))
     tickets = prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir))
     corpus_vectors = usable_vectors(tables.ticket_vectors(spark, data_dir))
-    return search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k)
+    # Identical request text has identical vectors: each distinct vector is scored once.
+    return search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k, share_identical_queries=True)
 
 
 def run_search_similar_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def start_search_stream(
             fresh = fresh.join(earlier, "request_id", "left_anti")
         fresh = store.replace_table(fresh, f"{output_location}/pending/epoch={epoch_id}")
         requests = vectors.join(fresh, "request_id", "left_semi")
-        matches = search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k)
+        matches = search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k, share_identical_queries=True)
         matches.write.mode("overwrite").parquet(f"{output_location}/matches/epoch={epoch_id}")
         fresh.write.mode("overwrite").parquet(f"{seen_root}/epoch={epoch_id}")
 
