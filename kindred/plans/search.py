@@ -96,16 +96,18 @@ def search(
     k: int = DEFAULT_K,
     integer_valued: bool = False,
     share_identical_queries: bool = False,
+    row_counts: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For every request vector, the ``k`` nearest corpus vectors with their ticket text.
 
     ``requests``: ``request_id, embedding``; ``corpus_vectors``: ``id, embedding``; ``tickets``: at
     least ``id, title, clean_question_body, clean_answer_body``.  ``integer_valued`` marks hashed
     token-count vectors and ``share_identical_queries`` scores each distinct request vector once
-    (see :func:`kindred.operators.knn.knn_join`).
+    (see :func:`kindred.operators.knn.knn_join`); ``row_counts`` are upper bounds of both sides'
+    sizes, used to size the scoring blocks instead of counting.
     """
     neighbours = knn_join(requests, corpus_vectors, k, dim=dim, integer_valued=integer_valued,
-                          share_identical_queries=share_identical_queries)
+                          share_identical_queries=share_identical_queries, row_counts=row_counts)
     return attach_ticket_text(neighbours, tickets)
 
 
@@ -145,11 +147,15 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
 
 def stored_vector_matches(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Matches of every logged request with a usable stored vector against the stored ticket vectors."""
-    requests = request_vectors_for(tables.search_log(spark, data_dir), tables.request_vectors(spark, data_dir))
+    raw_requests, raw_vectors = tables.request_vectors(spark, data_dir), tables.ticket_vectors(spark, data_dir)
+    requests = request_vectors_for(tables.search_log(spark, data_dir), raw_requests)
     tickets = prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir))
-    corpus_vectors = usable_vectors(tables.ticket_vectors(spark, data_dir))
+    corpus_vectors = usable_vectors(raw_vectors)
+    # The raw tables' row counts bound both sides; counting them needs no shuffle.
+    bounds = (raw_requests.count(), raw_vectors.count())
     # Identical request text has identical vectors: each distinct vector is scored once.
-    return search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k, share_identical_queries=True)
+    return search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k, share_identical_queries=True,
+                  row_counts=bounds)
 
 
 def run_search_similar_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +166,10 @@ def run_search_similar_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request vector, the ids of the five nearest ticket vectors."""
-    requests = one_per_key(tables.request_vectors(spark, data_dir).where(F.col("model") == MODEL_A), "request_id")
-    return knn_join(requests, usable_vectors(tables.ticket_vectors(spark, data_dir)), DEFAULT_K, dim=STORED_DIM)
+    raw_requests, raw_vectors = tables.request_vectors(spark, data_dir), tables.ticket_vectors(spark, data_dir)
+    requests = one_per_key(raw_requests.where(F.col("model") == MODEL_A), "request_id")
+    return knn_join(requests, usable_vectors(raw_vectors), DEFAULT_K, dim=STORED_DIM,
+                    row_counts=(raw_requests.count(), raw_vectors.count()))
 
 
 def run_project_matches(spark: SparkSession, data_dir: str) -> DataFrame:
