@@ -185,29 +185,30 @@ def refresh_corpus(
     replies: DataFrame,
     vectors: DataFrame,
 ) -> tuple[str, int]:
-    """Refresh a stored corpus for new and edited questions, recomputing only those tickets.
+    """Refresh a stored corpus in place for new and edited questions.
 
-    Rebuilds the tickets lazily, compares them with the stored rows on every column, and writes a
-    new corpus version next to the old one: unchanged stored rows are carried over as they are,
-    changed and new tickets are replaced or inserted.  Returns ``(new_location, changed_rows)``;
-    with nothing changed the stored location is returned as it is.
+    The tickets are rebuilt lazily and compared with the stored rows on every column; only the
+    tickets that are new or differ are kept, and only the storage buckets holding them are
+    rewritten (:func:`kindred.sources.store.replace_buckets`).  Unchanged tickets keep their stored
+    files.  Returns ``(corpus_location, changed_tickets)``; a refresh with nothing to change writes
+    nothing.
     """
     spark = questions.sparkSession
     stored = store.scan_corpus(spark, corpus_location)
     fresh = enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors)
-    cols = schemas.CORPUS_COLUMNS
     same = F.lit(True)
-    for c in cols[1:]:
+    for c in schemas.CORPUS_COLUMNS[1:]:
         same = same & F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}"))
     compared = fresh.alias("f").join(stored.alias("s"), F.col("f.id") == F.col("s.id"), "left")
     changed = compared.where(F.col("s.id").isNull() | ~same).select("f.*")
+    workspace = f"{corpus_location.rstrip('/')}-refresh-{uuid.uuid4().hex[:12]}"
+    # The changed rows are stored first: the bucket rewrite must not read the corpus it replaces.
+    changed = store.replace_table(changed, f"{workspace}/changed")
     n_changed = changed.count()
-    if n_changed == 0:
-        return corpus_location, 0
-    keep = stored.join(changed.select("id"), "id", "left_anti")
-    new_location = f"{corpus_location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    store.store_corpus(keep.unionByName(changed), new_location, MODEL_A, STORED_DIM)
-    return new_location, n_changed
+    if n_changed:
+        store.replace_buckets(spark, corpus_location, changed, f"{workspace}/buckets")
+    store.drop_table(spark, workspace)
+    return corpus_location, n_changed
 
 
 # ---------------------------------------------------------------------------------------------

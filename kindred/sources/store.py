@@ -8,6 +8,11 @@
 * :func:`drop_table` deletes a staging table folder that the same job created.
 * The embedding model's name and vector width are recorded beside the corpus (a ``_embedder``
   folder, which Parquet readers skip), and :func:`check_embedder` refuses a different model.
+
+A corpus is stored partitioned by ``bucket``, a hash of the ticket id into a fixed number of
+buckets (recorded with the embedder).  Appends add files to the buckets of their ids, and
+:func:`replace_buckets` rewrites only the buckets that hold changed tickets, with Spark's dynamic
+partition overwrite, so refreshing a few tickets never rewrites the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from kindred import schemas
 from kindred.sources.tables import SchemaMismatch, check_schema
 
 EMBEDDER_FOLDER = "_embedder"
+# Buckets of a stored corpus by default; size them so one bucket holds about a gigabyte.
+DEFAULT_BUCKETS = 32
 
 
 class UnsafeWrite(ValueError):
@@ -78,21 +85,31 @@ def drop_table(spark: SparkSession, location: str) -> bool:
     return bool(fs.delete(path, True))
 
 
-def record_embedder(spark: SparkSession, location: str, model: str, dim: int) -> None:
-    """Record the embedding model name and vector width beside a stored corpus."""
-    meta = spark.createDataFrame([(model, dim)], "model string, dim int")
+def record_embedder(spark: SparkSession, location: str, model: str, dim: int, buckets: int | None = None) -> None:
+    """Record the embedding model name, vector width and bucket count beside a stored corpus."""
+    meta = spark.createDataFrame([(model, dim, buckets)], "model string, dim int, buckets int")
     meta.coalesce(1).write.mode("overwrite").json(f"{location.rstrip('/')}/{EMBEDDER_FOLDER}")
 
 
-def read_embedder(spark: SparkSession, location: str) -> tuple[str, int] | None:
-    """The (model, dim) recorded with a corpus, or None when nothing is recorded."""
+def _read_meta(spark: SparkSession, location: str):
     meta_path = f"{location.rstrip('/')}/{EMBEDDER_FOLDER}"
     if not path_exists(spark, meta_path):
         return None
-    row = spark.read.schema("model string, dim int").json(meta_path).first()
+    return spark.read.schema("model string, dim int, buckets int").json(meta_path).first()
+
+
+def read_embedder(spark: SparkSession, location: str) -> tuple[str, int] | None:
+    """The (model, dim) recorded with a corpus, or None when nothing is recorded."""
+    row = _read_meta(spark, location)
     return (row["model"], int(row["dim"])) if row else None
 
 
+def read_buckets(spark: SparkSession, location: str) -> int | None:
+    """The bucket count of a stored corpus, or None for an unbucketed table."""
+    row = _read_meta(spark, location)
+    return int(row["buckets"]) if row and row["buckets"] is not None else None
+
+
 def check_embedder(spark: SparkSession, location: str, model: str, dim: int) -> None:
     """Refuse to search or extend a corpus with vectors of another model or width."""
     recorded = read_embedder(spark, location)
@@ -101,17 +118,29 @@ def check_embedder(spark: SparkSession, location: str, model: str, dim: int) ->
                                f"not {model} of width {dim}")
 
 
+def bucket_of(id_col: str, buckets: int):
+    """The storage bucket of a ticket id."""
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int")
+
+
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    # One write task per bucket: each bucket gets whole files instead of one file per input task.
+    return to_corpus_columns(df).withColumn("bucket", bucket_of("id", buckets)).repartition("bucket")
+
+
 def to_corpus_columns(df: DataFrame) -> DataFrame:
     """Select the corpus columns in their fixed order with their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CORPUS.fields])
 
 
-def store_corpus(df: DataFrame, location: str, model: str, dim: int) -> DataFrame:
-    """Store a corpus at a new location with its embedder recorded; returns the stored rows."""
+def store_corpus(df: DataFrame, location: str, model: str, dim: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Store a corpus at a location, partitioned by id bucket, with its embedder recorded; returns
+    the stored rows.  Fails before writing when the location holds an input file of ``df``."""
     spark = df.sparkSession
-    stored = replace_table(to_corpus_columns(df), location)
-    record_embedder(spark, location, model, dim)
-    return stored
+    assert_not_reading(df, location)
+    _bucketed(df, buckets).write.mode("overwrite").partitionBy("bucket").parquet(location)
+    record_embedder(spark, location, model, dim, buckets)
+    return scan_corpus(spark, location)
 
 
 def append_rows(df: DataFrame, location: str, model: str | None = None, dim: int | None = None) -> None:
@@ -120,7 +149,38 @@ def append_rows(df: DataFrame, location: str, model: str | None = None, dim: int
     spark = df.sparkSession
     if model is not None and dim is not None:
         check_embedder(spark, location, model, dim)
-    to_corpus_columns(df).write.mode("append").parquet(location)
+    assert_not_reading(df, location)
+    buckets = read_buckets(spark, location)
+    if buckets is None:
+        to_corpus_columns(df).write.mode("append").parquet(location)
+    else:
+        _bucketed(df, buckets).write.mode("append").partitionBy("bucket").parquet(location)
+
+
+def replace_buckets(spark: SparkSession, location: str, changed: DataFrame, staging: str) -> int:
+    """Replace and insert the tickets of ``changed`` (corpus columns) in the bucketed corpus at
+    ``location``, rewriting only the buckets that hold them.  Returns the number of buckets
+    rewritten.
+
+    The new content of each touched bucket (its stored rows minus the changed ids, plus the
+    changed rows) is first written to ``staging``, so the overwrite never reads the folder it
+    writes; the overwrite then replaces exactly those bucket folders."""
+    buckets = read_buckets(spark, location)
+    if buckets is None:
+        raise ValueError(f"corpus at {location} is not stored in buckets")
+    new_rows = to_corpus_columns(changed).withColumn("bucket", bucket_of("id", buckets))
+    touched = new_rows.select("bucket").distinct()
+    stored = spark.read.parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
+    # ``touched`` holds at most one row per bucket, a number fixed when the corpus was created.
+    kept = stored.join(new_rows.select("id"), "id", "left_anti").select(*new_rows.columns)
+    rebuilt = kept.unionByName(new_rows).repartition("bucket")
+    rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = spark.read.parquet(staging)
+    n_touched = staged.select("bucket").distinct().count()
+    (staged.select(*new_rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(location))
+    drop_table(spark, staging)
+    return n_touched
 
 
 def scan_corpus(spark: SparkSession, location: str) -> DataFrame:

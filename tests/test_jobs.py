@@ -11,7 +11,9 @@ from kindred import schemas
 from kindred.config import new_workspace
 from kindred.functions.ids import ticket_id
 from kindred.operators.models import HashingEmbeddingModel, apply_embedding_model, apply_text_model
+from kindred.plans import corpus
 from kindred.plans.corpus import build_default_corpus
+from kindred.plans.prepare import prepare_tickets
 from kindred.plans.feedback import apply_feedback
 from kindred.plans.reports import exact_duplicates, feedback_outcome_daily
 from kindred.plans.search import search_text
@@ -256,3 +258,28 @@ def test_supplied_models_reproduce_the_offline_corpus_and_search(spark):
     assert key(ours) == key(search_text(log, default))
     with pytest.raises(store.EmbedderMismatch):
         find_similar_with_model(supplied_location, requests, HashingEmbeddingModel, "embed-a", 64)
+
+
+def test_refresh_rewrites_only_touched_buckets(spark):
+    import glob
+
+    from kindred.plans.corpus import refresh_corpus
+
+    questions = spark.createDataFrame(
+        [(i, f"title {i}", f"<p>body {i}</p>", None, "p", None, T0, T0) for i in range(1, 41)], schemas.QUESTIONS)
+    answers = spark.createDataFrame([], schemas.ANSWERS)
+    replies = spark.createDataFrame([], schemas.SUMMARY_REPLIES)
+    vectors = spark.createDataFrame([], schemas.TICKET_VECTORS)
+    location = new_workspace(spark, "refresh")
+    store.store_corpus(corpus.enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors),
+                       location, "embed-a", 64, buckets=8)
+    before = {p: os.path.getmtime(p) for p in glob.glob(location.replace("file:", "") + "/bucket=*/*.parquet")}
+    edited = questions.withColumn("title", F.when(F.col("id") == 7, F.lit("new title")).otherwise(F.col("title")))
+    edited = edited.unionByName(spark.createDataFrame([(99, "added", "<p>x</p>", None, "p", None, T0, T0)], schemas.QUESTIONS))
+    _, changed = refresh_corpus(location, edited, answers, replies, vectors)
+    assert changed == 2
+    after = {p: os.path.getmtime(p) for p in glob.glob(location.replace("file:", "") + "/bucket=*/*.parquet")}
+    assert len(set(before) & set(after)) >= len(before) - 2
+    got = {r["id"]: r["title"] for r in store.scan_corpus(spark, location).collect()}
+    assert len(got) == 41 and got[7] == "new title" and got[99] == "added" and got[8] == "title 8"
+    assert refresh_corpus(location, edited, answers, replies, vectors)[1] == 0
