@@ -76,7 +76,7 @@ def _candidates(dist: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray,
     Every entry within ``ROUNDING_BAND`` of the row's k-th smallest distance is kept, since two
     distances closer than that may round to the same value and then the id decides.  Entries with
     an identical distance beyond the ``k`` smallest ids can never win, so a row with a large tie
-    (many identical vectors) is cut back to ``k`` ids per distinct distance, which is exact.
+    is cut back to ``k`` ids per distinct distance, which is exact.
     """
     m, n = dist.shape
     if n <= k:
@@ -84,52 +84,78 @@ def _candidates(dist: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray,
         cols = np.tile(np.arange(n), m)
         return rows, cols
     kth = np.partition(dist, k - 1, axis=1)[:, k - 1]
-    mask = dist <= (kth + ROUNDING_BAND)[:, None]
-    rows, cols = np.nonzero(mask)
-    counts = np.bincount(rows, minlength=m)
-    crowded = np.nonzero(counts > 4 * k)[0]
-    if len(crowded) == 0:
+    rows, cols = np.nonzero(dist <= (kth + ROUNDING_BAND)[:, None])
+    if len(rows) <= 4 * k * m:
         return rows, cols
-    keep = np.ones(len(rows), dtype=bool)
-    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    for r in crowded:
-        lo, hi = starts[r], starts[r] + counts[r]
-        c = cols[lo:hi]
-        vals = dist[r, c]
-        order = np.lexsort((ids[c], vals))
-        sorted_vals = vals[order]
-        run_start = np.concatenate([[True], sorted_vals[1:] != sorted_vals[:-1]])
-        run_id = np.cumsum(run_start) - 1
-        first_of_run = np.nonzero(run_start)[0]
-        pos_in_run = np.arange(len(order)) - first_of_run[run_id]
-        local_keep = np.zeros(len(order), dtype=bool)
-        local_keep[order[pos_in_run < k]] = True
-        keep[lo:hi] = local_keep
+    # Large ties: order by (row, distance, id) and keep the first k of every (row, distance) run.
+    vals = dist[rows, cols]
+    order = np.lexsort((ids[cols], vals, rows))
+    r, v = rows[order], vals[order]
+    run_start = np.ones(len(order), dtype=bool)
+    run_start[1:] = (r[1:] != r[:-1]) | (v[1:] != v[:-1])
+    starts = np.nonzero(run_start)[0]
+    position = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+    keep = order[position < k]
     return rows[keep], cols[keep]
 
 
+def _distinct_vectors(c: np.ndarray, cids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identical corpus vectors collapsed: ``(unique_vectors, member_ids, member_of)``.
+
+    Identical vectors have identical distances to every query, so only their ``k`` smallest ids
+    can ever be ranked; those are kept (``member_ids``, with ``member_of`` giving the index of
+    their unique vector).  A group of a million copies costs one vector and ``k`` ids."""
+    rows = np.ascontiguousarray(c)
+    first_of: dict[bytes, int] = {}
+    inverse = np.fromiter((first_of.setdefault(r.tobytes(), len(first_of)) for r in rows),
+                          dtype=np.int64, count=len(rows))
+    uniq = rows
+    if len(first_of) < len(rows):
+        firsts = np.full(len(first_of), len(rows), dtype=np.int64)
+        np.minimum.at(firsts, inverse, np.arange(len(rows)))
+        uniq = rows[firsts]
+    order = np.lexsort((cids, inverse))
+    grouped = inverse[order]
+    starts = np.nonzero(np.concatenate([[True], grouped[1:] != grouped[:-1]]))[0]
+    position = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+    keep = order[position < k]
+    return uniq, cids[keep], inverse[keep]
+
+
 def _score_blocks(dim: int, k: int, out_schema: pa.Schema, integer_valued: bool = False):
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return out_schema.empty_table()
         q = _matrix(left.column("_v"), dim)
-        c = _matrix(right.column("_v"), dim)
+        raw = _matrix(right.column("_v"), dim)
+        raw_ids = np.asarray(right.column("_ck").to_numpy(), dtype=np.int64)
+        c, member_ids, member_of = _distinct_vectors(raw, raw_ids, k)
+        # Each unique vector is represented by its smallest id while candidates are chosen.
+        first_id = np.full(len(c), np.iinfo(np.int64).max)
+        np.minimum.at(first_id, member_of, member_ids)
         qn, cn = _norms(q), _norms(c)
-        cids = np.asarray(right.column("_ck").to_numpy(), dtype=np.int64)
         kk = min(k, c.shape[0])
         step = max(1, TILE_ENTRIES // max(1, c.shape[0]))
-        q_idx, c_idx, dists = [], [], []
+        q_idx, u_idx, dists = [], [], []
         for lo in range(0, q.shape[0], step):
             dots = _dots(q[lo:lo + step], c, integer_valued)
             dist = 1.0 - dots / (qn[lo:lo + step, None] * cn[None, :])
-            rows, cols = _candidates(dist, cids, kk)
+            rows, cols = _candidates(dist, first_id, kk)
             q_idx.append(rows + lo)
-            c_idx.append(cols)
+            u_idx.append(cols)
             dists.append(dist[rows, cols])
-        qi = np.concatenate(q_idx)
-        ci = np.concatenate(c_idx)
+        qi, ui, di = np.concatenate(q_idx), np.concatenate(u_idx), np.concatenate(dists)
+        # Expand every chosen unique vector to its kept member ids (all at the same distance).
+        by_unique = np.argsort(member_of, kind="stable")
+        sorted_of = member_of[by_unique]
+        lo_pos = np.searchsorted(sorted_of, ui, side="left")
+        hi_pos = np.searchsorted(sorted_of, ui, side="right")
+        counts = hi_pos - lo_pos
+        pick = np.repeat(lo_pos, counts) + (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
+        qi, di = np.repeat(qi, counts), np.repeat(di, counts)
+        ids_out = member_ids[by_unique[pick]]
         return pa.table(
-            [left.column("_qk").take(pa.array(qi)), pa.array(cids[ci]), pa.array(np.concatenate(dists))],
+            [left.column("_qk").take(pa.array(qi)), pa.array(ids_out), pa.array(di)],
             schema=out_schema,
         )
 
