@@ -11,6 +11,8 @@ about ten times more than a matrix product.  The joins here are therefore *block
    and only the small query side is copied.
 3. ``cogroup(...).applyInArrow`` scores a block pair with one NumPy matrix product and keeps, per
    query, a small candidate set that provably contains its top k (see ``_candidates``).
+   Identical corpus vectors are collapsed first, each keeping its k smallest ids, so a group of
+   copies holding a third of the corpus costs one vector per block.
 4. Spark ranks the candidates with ``row_number`` over the query key; the optimizer runs that
    limit on both sides of the shuffle (``WindowGroupLimit``), so only about k rows per query and
    corpus block cross the network.
@@ -340,11 +342,26 @@ def pairs_within(
     once, so each pair of rows is compared exactly once and no key pairs with itself.  Returns
     ``(id_a, id_b, distance)`` with ``id_a < id_b``.  Keys must be unique.
     """
+    left, right = _self_block_pairs(vectors, dim=dim, key=key, vector=vector)
+    if left is None:
+        return vectors.sparkSession.createDataFrame([], "id_a bigint, id_b bigint, distance double")
+    out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64()), ("distance", pa.float64())])
+    return (
+        left.groupBy("_i", "_j")
+        .cogroup(right.groupBy("_i", "_j"))
+        .applyInArrow(_pair_blocks(dim, threshold, out_schema), "id_a bigint, id_b bigint, distance double")
+    )
+
+
+def _self_block_pairs(vectors: DataFrame, *, dim: int, key: str, vector: str):
+    """Both sides of a self join by block pairs ``(i, j)`` with ``i <= j``: a row of block ``b`` is
+    copied to the pairs ``(b, j >= b)`` on the left and ``(i <= b, b)`` on the right, so each pair
+    of rows meets in exactly one group.  ``(None, None)`` when there are fewer than two rows."""
     v = vectors.select(F.col(key).cast("long").alias("_ck"), F.col(vector).alias("_v")).where(is_usable("_v", dim))
     spark = vectors.sparkSession
     n = v.count()
     if n < 2:
-        return spark.createDataFrame([], "id_a bigint, id_b bigint, distance double")
+        return None, None
     parallelism = spark.sparkContext.defaultParallelism
     blocks = max(_blocks(n, dim), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n // 64)))
     b = _block_of("_ck", blocks)
@@ -353,12 +370,7 @@ def pairs_within(
     left = left.select("_ck", "_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(blocks - 1))).alias("_j"))
     right = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_j"))
     right = right.select("_ck", "_v", F.explode(F.sequence(F.lit(0), F.col("_j"))).alias("_i"), "_j")
-    out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64()), ("distance", pa.float64())])
-    return (
-        left.groupBy("_i", "_j")
-        .cogroup(right.groupBy("_i", "_j"))
-        .applyInArrow(_pair_blocks(dim, threshold, out_schema), "id_a bigint, id_b bigint, distance double")
-    )
+    return left, right
 
 
 def _merge_links(label: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -421,18 +433,9 @@ def links_within(
     edges instead of n²/2.  Every close pair lies in exactly one block pair, whose forest connects
     it, so the union of the forests has the same components.
     """
-    v = vectors.select(F.col(key).cast("long").alias("_ck"), F.col(vector).alias("_v")).where(is_usable("_v", dim))
-    spark = vectors.sparkSession
-    n = v.count()
-    if n < 2:
-        return spark.createDataFrame([], "id_a bigint, id_b bigint")
-    parallelism = spark.sparkContext.defaultParallelism
-    blocks = max(_blocks(n, dim), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n // 64)))
-    b = _block_of("_ck", blocks)
-    left = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_i"))
-    left = left.select("_ck", "_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(blocks - 1))).alias("_j"))
-    right = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_j"))
-    right = right.select("_ck", "_v", F.explode(F.sequence(F.lit(0), F.col("_j"))).alias("_i"), "_j")
+    left, right = _self_block_pairs(vectors, dim=dim, key=key, vector=vector)
+    if left is None:
+        return vectors.sparkSession.createDataFrame([], "id_a bigint, id_b bigint")
     out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64())])
     return (
         left.groupBy("_i", "_j")
