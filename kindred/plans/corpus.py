@@ -28,7 +28,7 @@ from kindred.operators.versions import current_questions, one_per_key
 from kindred.plans.prepare import prepare_tickets
 from kindred.sources import store, tables
 
-# Reference SQL (DuckDB): summaries extracted from raw replies.
+# Expected-result SQL (DuckDB): summaries extracted from raw replies.
 EXTRACTED_SUMMARIES_SQL = """
 SELECT id, model, replied_at,
   CASE WHEN json_valid(response)
@@ -37,7 +37,7 @@ SELECT id, model, replied_at,
 FROM summary_replies
 """
 
-# Reference SQL: the health profile of the corpus built from stored model output.
+# Expected-result SQL: the health profile of the corpus built from stored model output.
 CORPUS_PROFILE_SQL = """
 WITH q AS (
   SELECT * FROM questions

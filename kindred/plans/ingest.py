@@ -19,21 +19,21 @@ from kindred.functions import json_fields as J
 from kindred.operators.versions import current_questions, distinct_answers
 from kindred.sources import store, tables
 
-# Reference SQL (DuckDB, tables as views under their names): the current version of each question.
+# Expected-result SQL (DuckDB, tables as views under their names): the current version of each question.
 CURRENT_QUESTIONS_SQL = """
 SELECT id, title, body, accepted_answer_id, tags, owner_user_id, creation_date, last_activity_date
 FROM questions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) = 1
 """
 
-# Reference SQL: one row per answer id.
+# Expected-result SQL: one row per answer id.
 DISTINCT_ANSWERS_SQL = """
 SELECT id, parent_id, body, owner_user_id, creation_date, score
 FROM answers
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY body NULLS LAST) = 1
 """
 
-# Reference SQL: parsed search requests, one per request id at its earliest arrival.
+# Expected-result SQL: parsed search requests, one per request id at its earliest arrival.
 SEARCH_REQUESTS_SQL = """
 WITH first_arrival AS (
   SELECT request_id, received_at, body
@@ -55,7 +55,7 @@ SELECT request_id, received_at, title, description,
 FROM parsed
 """
 
-# Reference SQL: feedback replays dropped, first arrival kept.
+# Expected-result SQL: feedback replays dropped, first arrival kept.
 DEDUPED_FEEDBACK_SQL = """
 SELECT request_id, sent_at, received_at, body
 FROM feedback_log

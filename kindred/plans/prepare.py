@@ -17,7 +17,7 @@ from kindred.operators import answers as A
 from kindred.operators.versions import current_questions, distinct_answers
 from kindred.sources import store, tables
 
-# Reference SQL (DuckDB): current questions cleaned and joined to their accepted answer's body.
+# Expected-result SQL (DuckDB): current questions cleaned and joined to their accepted answer's body.
 TICKETS_SQL = """
 WITH q AS (
   SELECT * FROM questions
@@ -33,33 +33,33 @@ SELECT q.id, q.title,
 FROM q LEFT JOIN a ON q.accepted_answer_id = a.id
 """
 
-# Reference SQL: the answers some question accepts.
+# Expected-result SQL: the answers some question accepts.
 ACCEPTED_ANSWERS_SQL = """
 SELECT DISTINCT id, body FROM answers
 WHERE id IN (SELECT accepted_answer_id FROM questions WHERE accepted_answer_id IS NOT NULL)
 """
 
-# Reference SQL: distinct accepted answer ids, NULL once.
+# Expected-result SQL: distinct accepted answer ids, NULL once.
 DISTINCT_ANSWER_IDS_SQL = "SELECT DISTINCT accepted_answer_id FROM questions"
 
-# Reference SQL: tag removal over both kinds of bodies.
+# Expected-result SQL: tag removal over both kinds of bodies.
 STRIPPED_BODIES_SQL = """
 SELECT DISTINCT 'question' AS kind, id, body, regexp_replace(body, '<[^>]+>', '', 'g') AS clean FROM questions
 UNION ALL
 SELECT DISTINCT 'answer' AS kind, id, body, regexp_replace(body, '<[^>]+>', '', 'g') AS clean FROM answers
 """
 
-# Reference SQL: tag removal over web pages.
+# Expected-result SQL: tag removal over web pages.
 STRIPPED_PAGES_SQL = "SELECT page_id, regexp_replace(html, '<[^>]+>', '', 'g') AS text FROM pages"
 
-# Reference SQL: the content text of each current question.
+# Expected-result SQL: the content text of each current question.
 CONTENT_SQL = """
 SELECT id, title || ' ' || regexp_replace(body, '<[^>]+>', '', 'g') AS content
 FROM questions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) = 1
 """
 
-# Reference SQL: the lowest ``n`` current question ids.
+# Expected-result SQL: the lowest ``n`` current question ids.
 LIMITED_QUESTIONS_SQL = """
 SELECT id, title, body, accepted_answer_id FROM questions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) = 1

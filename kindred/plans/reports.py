@@ -18,7 +18,7 @@ from kindred.operators.versions import current_questions, one_per_key
 from kindred.plans.ingest import dedupe_replays, parse_search_requests
 from kindred.sources import tables
 
-# Reference SQL (DuckDB): request texts searched by two or more request ids.
+# Expected-result SQL (DuckDB): request texts searched by two or more request ids.
 REPEATED_REQUESTS_SQL = """
 WITH first_arrival AS (
   SELECT request_id, received_at, body FROM search_log

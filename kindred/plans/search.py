@@ -22,7 +22,7 @@ from kindred.plans.ingest import parse_feedback, parse_search_requests
 from kindred.plans.prepare import prepare_tickets
 from kindred.sources import store, tables
 
-# Reference SQL (DuckDB): the five nearest stored tickets per logged request.
+# Expected-result SQL (DuckDB): the five nearest stored tickets per logged request.
 STORED_VECTOR_MATCHES_SQL = """
 WITH usable AS (
   SELECT * FROM (SELECT DISTINCT * FROM ticket_vectors)

@@ -55,5 +55,5 @@ def assert_same_rows(spark_rows, duck_rows, what: str = "") -> None:
     if a != b:
         only_a = [r for r in a if r not in b][:3]
         only_b = [r for r in b if r not in a][:3]
-        raise AssertionError(f"{what}: {len(a)} rows vs {len(b)} reference rows; "
-                             f"only ours: {only_a}; only reference: {only_b}")
+        raise AssertionError(f"{what}: {len(a)} rows vs {len(b)} expected rows; "
+                             f"only ours: {only_a}; only expected: {only_b}")
