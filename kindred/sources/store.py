@@ -183,10 +183,12 @@ def replace_buckets(spark: SparkSession, location: str, changed: DataFrame, stag
     return n_touched
 
 
-def scan_corpus(spark: SparkSession, location: str) -> DataFrame:
+def scan_corpus(spark: SparkSession, location: str, with_bucket: bool = False) -> DataFrame:
     """Read a stored corpus with its declared schema (names, order and types are checked).
 
     Stored float vectors are accepted and widened to doubles; any other difference is an error.
+    With ``with_bucket`` the storage bucket is kept as a last column (bucketed corpora only), so a
+    join on ``(bucket, id)`` lets Spark skip the buckets the other side does not touch.
     """
     raw = spark.read.parquet(location)
     found = {f.name: f.dataType for f in raw.schema.fields}
@@ -200,4 +202,7 @@ def scan_corpus(spark: SparkSession, location: str) -> DataFrame:
     names = [f.name for f in raw.schema.fields if f.name in schemas.CORPUS_COLUMNS]
     if names != schemas.CORPUS_COLUMNS:
         raise SchemaMismatch(f"corpus at {location}: columns {names} are not in the order {schemas.CORPUS_COLUMNS}")
-    return to_corpus_columns(raw)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CORPUS.fields]
+    if with_bucket and "bucket" in raw.columns:
+        columns.append(F.col("bucket").cast("int").alias("bucket"))
+    return raw.select(*columns)
