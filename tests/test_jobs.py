@@ -283,3 +283,14 @@ def test_refresh_rewrites_only_touched_buckets(spark):
     got = {r["id"]: r["title"] for r in store.scan_corpus(spark, location).collect()}
     assert len(got) == 41 and got[7] == "new title" and got[99] == "added" and got[8] == "title 8"
     assert refresh_corpus(location, edited, answers, replies, vectors)[1] == 0
+
+
+def test_helpfulness_by_distance(spark):
+    from kindred.plans.insights import helpfulness_by_distance
+
+    votes = spark.createDataFrame([("r1", True), ("r2", False), ("r3", True), ("r9", False)], "request_id string, helpful boolean")
+    matches = spark.createDataFrame(
+        [("r1", 1, 1, "a", "b", None, 0.01), ("r1", 2, 2, "a", "b", None, 0.2), ("r2", 1, 3, "a", "b", None, 0.04),
+         ("r3", 1, 4, "a", "b", None, 0.31)], schemas.MATCHES)
+    got = {round(r["band_start"], 2): (r["votes"], r["helpful"]) for r in helpfulness_by_distance(votes, matches).collect()}
+    assert got == {0.0: (2, 1), 0.3: (1, 1)}
