@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -294,3 +295,55 @@ def test_helpfulness_by_distance(spark):
          ("r3", 1, 4, "a", "b", None, 0.31)], schemas.MATCHES)
     got = {round(r["band_start"], 2): (r["votes"], r["helpful"]) for r in helpfulness_by_distance(votes, matches).collect()}
     assert got == {0.0: (2, 1), 0.3: (1, 1)}
+
+
+def test_search_stream_answers_each_request_once(spark):
+    from kindred.plans.search import search
+    from kindred.streaming.search import read_stream_matches, start_search_stream
+
+    rng = np.random.default_rng(4)
+    tickets = spark.createDataFrame(
+        [(i, f"t{i}", f"q{i}", None) for i in range(30)], "id bigint, title string, clean_question_body string, clean_answer_body string")
+    corpus_vectors = spark.createDataFrame([(i, rng.normal(size=64).tolist()) for i in range(30)], "id bigint, embedding array<double>")
+    request_vectors = spark.createDataFrame([(f"r{i}", rng.normal(size=64).tolist()) for i in range(7)],
+                                            "request_id string, embedding array<double>")
+    # Made-up search log: r1 is retried in a later file, r7 has no vector row.
+    files = [[("r0", at(0), "{}"), ("r1", at(1), "{}")], [("r1", at(2), "{}"), ("r2", at(3), "{}")],
+             [("r3", at(4), "{}"), ("r7", at(5), "{}"), ("r1", at(6), "{}")]]
+    folder = tempfile.mkdtemp(prefix="kindred-search-files-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.SEARCH_LOG).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    workspace = new_workspace(spark, "search-stream")
+    for per_trigger in (1, None):
+        q = start_search_stream(spark, os.path.join(folder, "part*"), request_vectors, corpus_vectors, tickets,
+                                f"{workspace}/out", f"{workspace}/cp", max_files_per_trigger=per_trigger)
+        q.awaitTermination()
+    streamed = sorted((r["request_id"], r["rank"], r["id"]) for r in read_stream_matches(spark, f"{workspace}/out").collect())
+    wanted = request_vectors.where(F.col("request_id").isin("r0", "r1", "r2", "r3"))
+    batch = sorted((r["request_id"], r["rank"], r["id"]) for r in search(wanted, corpus_vectors, tickets, dim=64).collect())
+    assert streamed == batch and len(batch) == 20
+
+
+def test_question_versions_merge(spark):
+    from kindred.plans.ingest import read_questions_table, store_questions, upsert_questions
+
+    def q(i, title, minutes):
+        return (i, title, "b", None, "p", None, T0, at(minutes))
+
+    location = new_workspace(spark, "questions")
+    store_questions(spark.createDataFrame([q(1, "one", 0), q(2, "two", 0), q(2, "two old", -5)], schemas.QUESTIONS), location)
+    batch = spark.createDataFrame([q(1, "one newer", 10), q(1, "one newer", 10), q(2, "two older", -9),
+                                   q(2, "two same time", 0), q(3, "three", 1)], schemas.QUESTIONS)
+    assert upsert_questions(location, batch) == 2
+    assert upsert_questions(location, batch) == 0
+    got = {r["id"]: r["title"] for r in read_questions_table(spark, location).collect()}
+    assert got == {1: "one newer", 2: "two", 3: "three"}
+
+
+def test_raw_reader_rejects_a_changed_export(spark):
+    from kindred.sources.tables import read_raw
+
+    folder = tempfile.mkdtemp(prefix="kindred-export-")
+    spark.createDataFrame([("1", "t")], "id string, title string").write.parquet(os.path.join(folder, "questions.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_raw(spark, folder, "questions")
