@@ -23,6 +23,8 @@ MODEL_A = "embed-a"
 MODEL_B = "embed-b"
 # Name recorded with a corpus built by the offline embedder.
 HASHED_MODEL_NAME = "hashed-1024"
+# Name recorded with a corpus built by the IDF-weighted offline embedder.
+IDF_MODEL_NAME = "hashed-idf-1024"
 # Results per search request.
 DEFAULT_K = 5
 # Decimal places of the distance used for ranking; ties then go to the smaller id.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred import schemas
-from kindred.config import DEFAULT_K, HASHED_DIM, HASHED_MODEL_NAME, MODEL_A, STORED_DIM, new_workspace
+from kindred.config import DEFAULT_K, HASHED_DIM, HASHED_MODEL_NAME, IDF_MODEL_NAME, MODEL_A, STORED_DIM, new_workspace
 from kindred.functions.text import lead_sentences, query_text
 from kindred.functions.vectors import hashed_embedding
 from kindred.operators.knn import knn_join
@@ -20,6 +20,7 @@ from kindred.operators.versions import one_per_key
 from kindred.plans.corpus import build_default_corpus, usable_vectors
 from kindred.plans.ingest import parse_feedback, parse_search_requests
 from kindred.plans.prepare import prepare_tickets
+from kindred.plans.quality import embed_with_idf, fit_idf, idf_corpus
 from kindred.sources import store, tables
 
 # Expected-result SQL (DuckDB): the five nearest stored tickets per logged request.
@@ -120,9 +121,12 @@ def text_requests(search_log: DataFrame, summarise: bool = False) -> DataFrame:
     return accepted.select("request_id", hashed_embedding(text).alias("embedding"))
 
 
-def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, summarise: bool = False) -> DataFrame:
+def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, summarise: bool = False,
+                weights: DataFrame | None = None) -> DataFrame:
     """Search a corpus built with the offline models using the hashed embedding of each request's
-    raw query text (or, with ``summarise``, of its lead-sentence summary).
+    raw query text (or, with ``summarise``, of its lead-sentence summary).  With IDF ``weights``
+    (``token, idf``) the request text is embedded with those frozen weights instead, to search a
+    corpus embedded the same way.
 
     Requests repeat (a trending issue arrives again and again with the same text), so each
     distinct text is embedded and scored once under its smallest request id, and its matches are
@@ -133,9 +137,13 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
         text = lead_sentences(text)
     texts = accepted.select("request_id", text.alias("_text"))
     distinct = texts.groupBy("_text").agg(F.min("request_id").alias("_rep"))
-    queries = distinct.select(F.col("_rep").alias("request_id"), hashed_embedding("_text").alias("embedding"))
+    if weights is None:
+        queries = distinct.select(F.col("_rep").alias("request_id"), hashed_embedding("_text").alias("embedding"))
+    else:
+        queries = embed_with_idf(distinct.select(F.col("_rep").alias("request_id"), "_text"), weights, "_text",
+                                 key="request_id")
     vectors = corpus.where(F.col("embedding").isNotNull()).select("id", "embedding")
-    found = search(queries, vectors, corpus, dim=HASHED_DIM, k=k, integer_valued=True)
+    found = search(queries, vectors, corpus, dim=HASHED_DIM, k=k, integer_valued=weights is None)
     members = salted_join(texts, distinct, ["_text"], spread_by=["request_id"]).select("request_id", "_rep")
     shared = salted_join(members, found.withColumnRenamed("request_id", "_rep"), ["_rep"], spread_by=["request_id"])
     return shared.select(*schemas.MATCH_COLUMNS)
@@ -200,6 +208,17 @@ def run_search_with_summarized_queries(spark: SparkSession, data_dir: str) -> Da
     return search_text(tables.search_log(spark, data_dir), _default_corpus(spark, data_dir), summarise=True)
 
 
+def run_search_similar_tickets_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text search with the IDF-weighted offline embedder: weights fitted on the ticket contents and
+    frozen, the corpus of IDF-weighted summaries stored, and each request text embedded with the
+    same weights."""
+    tickets = prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir))
+    weights = store.replace_table(fit_idf(tickets.select("id", "content")), new_workspace(spark, "idf-weights"))
+    location = new_workspace(spark, "idf-corpus")
+    corpus = store.store_corpus(idf_corpus(tickets, weights), location, IDF_MODEL_NAME, HASHED_DIM)
+    return search_text(tables.search_log(spark, data_dir), corpus, weights=weights)
+
+
 def run_query_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed request's query text: title, one space, description."""
     accepted, _ = parse_search_requests(tables.search_log(spark, data_dir))

@@ -347,3 +347,33 @@ def test_raw_reader_rejects_a_changed_export(spark):
     spark.createDataFrame([("1", "t")], "id string, title string").write.parquet(os.path.join(folder, "questions.parquet"))
     with pytest.raises(SchemaMismatch):
         read_raw(spark, folder, "questions")
+
+
+def test_idf_embedding_and_search(spark):
+    import hashlib
+    import math
+
+    from kindred.plans.quality import embed_with_idf, fit_idf, idf_corpus
+
+    # Made-up ticket contents: "error" is in every document, so its weight is 0.
+    docs = spark.createDataFrame([(1, "Build error on Linux"), (2, "Login error after update"), (3, "error ERROR error"),
+                                  (4, None)], "id bigint, content string")
+    weights = fit_idf(docs)
+    w = {r["token"]: r["idf"] for r in weights.collect()}
+    assert w["error"] == 0.0 and w["linux"] == pytest.approx(math.log(3))
+    got = {r["id"]: r["embedding"] for r in embed_with_idf(docs, weights).collect()}
+    assert set(got) == {1, 2, 3} and got[3] is None
+    expected = np.zeros(1024)
+    for tok in {"build", "error", "on", "linux"}:
+        h = int(hashlib.md5(tok.encode()).hexdigest()[:15], 16)
+        expected[h % 1024] += (1 - 2 * ((h >> 59) % 2)) * w[tok]
+    assert np.allclose(got[1], expected)
+
+    tickets = docs.where("content IS NOT NULL").select(
+        "id", F.lit("t").alias("title"), F.col("content").alias("clean_question_body"),
+        F.lit(None).cast("bigint").alias("accepted_answer_id"), "content",
+        F.lit(None).cast("string").alias("clean_answer_body"))
+    corpus_rows = idf_corpus(tickets, weights)
+    log = spark.createDataFrame([("r1", at(0), '{"title": "linux", "description": "build"}')], schemas.SEARCH_LOG)
+    best = [r for r in search_text(log, corpus_rows, weights=weights).collect() if r["rank"] == 1]
+    assert best[0]["id"] == 1
