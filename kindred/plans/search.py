@@ -272,12 +272,17 @@ def export_rows(matches: DataFrame) -> DataFrame:
     return matches.select("request_id", "rank", F.to_json(obj, {"ignoreNullFields": "false"}).alias("json"))
 
 
+def write_match_lines(matches: DataFrame, location: str) -> None:
+    """Write matches as JSON lines, one object per match, NULL fields written as null."""
+    matches.select(*schemas.MATCH_COLUMNS).write.mode("overwrite").option("ignoreNullFields", "false").json(location)
+
+
 def run_export_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search results written as JSON lines to a new folder; returns the lines with their keys."""
-    rows = export_rows(stored_vector_matches(spark, data_dir))
+    """Search results written as JSON lines to a new folder; returns each line's match object
+    (``id, title, clean_question_body, clean_answer_body, distance``) with its request and rank."""
     location = new_workspace(spark, "matches-json")
-    rows.write.mode("overwrite").json(location)
-    return spark.read.schema("request_id string, rank int, json string").json(location)
+    write_match_lines(stored_vector_matches(spark, data_dir), location)
+    return export_rows(spark.read.schema(schemas.MATCHES).json(location))
 
 
 def display_rows(matches: DataFrame) -> DataFrame:

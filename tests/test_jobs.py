@@ -377,3 +377,16 @@ def test_idf_embedding_and_search(spark):
     log = spark.createDataFrame([("r1", at(0), '{"title": "linux", "description": "build"}')], schemas.SEARCH_LOG)
     best = [r for r in search_text(log, corpus_rows, weights=weights).collect() if r["rank"] == 1]
     assert best[0]["id"] == 1
+
+
+def test_match_lines_keep_nulls(spark):
+    import json
+
+    from kindred.plans.search import write_match_lines
+
+    matches = spark.createDataFrame([("r", 1, 2 ** 62 + 7, None, "q", None, 0.0)], schemas.MATCHES)
+    location = new_workspace(spark, "lines")
+    write_match_lines(matches, location)
+    lines = [json.loads(r["value"]) for r in spark.read.text(location).collect()]
+    assert lines == [{"request_id": "r", "rank": 1, "id": 2 ** 62 + 7, "title": None, "clean_question_body": "q",
+                      "clean_answer_body": None, "distance": 0.0}]
