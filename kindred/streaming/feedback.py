@@ -82,8 +82,13 @@ def start_vote_counts(
     checkpoint_location: str,
     lateness: str = "1 hour",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the windowed vote count; every micro-batch stores the windows it updated."""
+    """Start the windowed vote count; every micro-batch stores the windows it updated.
+
+    The watermark trails the latest send time by ``lateness``.  Once a window ends before the
+    watermark its count is final and its state is released; votes for it that arrive in later
+    micro-batches are dropped, never counted into a fresh partial window."""
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(
@@ -91,7 +96,7 @@ def start_vote_counts(
         )
 
     writer = (
-        vote_counts(read_feedback_stream(spark, source), lateness)
+        vote_counts(read_feedback_stream(spark, source, max_files_per_trigger), lateness)
         .writeStream.outputMode("update")
         .foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_location)

@@ -390,3 +390,22 @@ def test_match_lines_keep_nulls(spark):
     lines = [json.loads(r["value"]) for r in spark.read.text(location).collect()]
     assert lines == [{"request_id": "r", "rank": 1, "id": 2 ** 62 + 7, "title": None, "clean_question_body": "q",
                       "clean_answer_body": None, "distance": 0.0}]
+
+
+def test_vote_counts_drop_votes_later_than_the_limit(spark):
+    from kindred.streaming.feedback import read_vote_counts, start_vote_counts
+
+    def vote(minutes, helpful):
+        return ("v", at(minutes), at(minutes + 1), '{"helpful": %s}' % helpful)
+
+    # Made-up votes: the last file holds one vote sent three hours before the newest one seen.
+    files = [[vote(0, "true"), vote(10, "false"), vote(180, "true")], [vote(185, "false")], [vote(5, "false")]]
+    folder = tempfile.mkdtemp(prefix="kindred-vote-files-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.FEEDBACK_LOG).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    workspace = new_workspace(spark, "votes")
+    q = start_vote_counts(spark, os.path.join(folder, "part*"), f"{workspace}/out", f"{workspace}/cp",
+                          lateness="1 hour", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = {r["window_start"]: (r["helpful"], r["unhelpful"]) for r in read_vote_counts(spark, f"{workspace}/out").collect()}
+    assert got == {dt.datetime(2025, 1, 1, 12, 0): (1, 1), dt.datetime(2025, 1, 1, 15, 0): (1, 1)}
