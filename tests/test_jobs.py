@@ -409,3 +409,13 @@ def test_vote_counts_drop_votes_later_than_the_limit(spark):
     q.awaitTermination()
     got = {r["window_start"]: (r["helpful"], r["unhelpful"]) for r in read_vote_counts(spark, f"{workspace}/out").collect()}
     assert got == {dt.datetime(2025, 1, 1, 12, 0): (1, 1), dt.datetime(2025, 1, 1, 15, 0): (1, 1)}
+
+
+def test_drop_staging_leaves_other_tables(spark):
+    root = new_workspace(spark, "drop")
+    store.replace_table(spark.range(3), f"{root}/corpus")
+    store.replace_table(spark.range(2), f"{root}/corpus-staging")
+    assert store.drop_table(spark, f"{root}/corpus-staging") is True
+    assert store.drop_table(spark, f"{root}/corpus-staging") is False
+    assert not store.path_exists(spark, f"{root}/corpus-staging")
+    assert spark.read.parquet(f"{root}/corpus").count() == 3
