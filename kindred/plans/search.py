@@ -2,7 +2,11 @@
 
 The search joins only ``(id, vector)`` columns; ticket text is attached after the top k, so ticket
 bodies never travel through the scoring shuffle.  Every request is scored against the whole
-corpus exactly (see :mod:`kindred.operators.knn`).
+corpus exactly (see :mod:`kindred.operators.knn`).  Requests repeat, so identical requests are
+scored once: by vector for stored request vectors, by query text for the offline embedders (the
+text is then also embedded once).  Three request embeddings are offered: the stored remote-model
+vectors, the hashed embedding of the raw text (or of its lead sentences), and the IDF-weighted
+hashed embedding with weights frozen from the ticket contents.
 """
 
 from __future__ import annotations
