@@ -1,15 +1,15 @@
-"""Connected components of an edge list, as iterated joins and aggregations.
+"""Connected components of an edge list, by alternating star contractions.
 
-Every vertex starts with its own id as label.  Each round has two steps:
+Every vertex points at a smaller vertex of its component, and two steps repeat until nothing moves:
 
-1. *Neighbour minimum*: a vertex takes the smallest label among itself and its neighbours.
-2. *Pointer jumping*: a vertex takes the label of the vertex its label names, which halves the
-   remaining distance to the component's smallest id.
+1. *Large star*: the larger neighbours of a vertex are re-attached to its smallest neighbour.
+2. *Small star*: a vertex and its smaller neighbours are re-attached to the smallest of them.
 
-A round is a handful of shuffles on tables the size of the edge list; the number of rounds grows
-with the logarithm of the longest chain.  Lineage is cut with ``checkpoint()`` (in the session's
-checkpoint folder) every round, so long chains never build an ever-deeper plan, and a lost
-executor only recomputes the current round.
+Each step keeps the components and never adds edges, and chains shrink by a constant factor, so the
+number of rounds grows with the logarithm of the longest chain.  At the end every component is a star
+around its smallest id.  Both steps are a minimum per vertex, which is combined before the shuffle, and
+a join back to it, in which adaptive execution splits a hub vertex.  Lineage is cut with
+``checkpoint()`` in the session's shared checkpoint folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -18,32 +18,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.config import checkpoint_root
-from kindred.operators.skew import salted_join
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Edges come and go with ``a`` larger than ``b``."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``id, component`` for every vertex that appears in ``edges``; ``component`` is the smallest id
-    in the vertex's connected component.  Edges are undirected."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # A hub vertex has many edges, and a component's smallest id becomes the label of many
-        # vertices: both lookups are salted joins, so neither lands in one task.
-        via_edges = salted_join(both, labels.withColumnRenamed("id", "b"), ["b"], spread_by=["a"]).groupBy("a").agg(
-            F.min("label").alias("nlabel"))
-        stepped = labels.join(via_edges.withColumnRenamed("a", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        parents = stepped.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
-        jumped = salted_join(stepped, parents, ["label"], "left", spread_by=["id"]).select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        previous = labels.withColumnRenamed("label", "_previous")
-        changed = jumped.join(previous, "id").where(F.col("label") != F.col("_previous")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    in the vertex's connected component.  Edges are undirected; those with a null end are left out, and
+    a vertex that only has an edge to itself is its own component."""
+    checkpoint_root(edges.sparkSession)
+    e = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct().checkpoint()
+    stars = e.where("a > b")
+    before = None
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        # The rows and the sum over them change whenever an edge moves to a smaller vertex.
+        now = stars.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        before = now
+    inner = stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    every = e.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return every.join(inner, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
