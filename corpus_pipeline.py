@@ -40,8 +40,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Masks secrets in the texts and keeps every document."""
-    spans = secrets.find_secrets(F.col("text"), secrets.train(secrets.labelled_strings(docs)))
-    text = secrets.redact(F.col("text"), spans)
+    text = secrets.mask_secrets(F.col("text"), secrets.train(secrets.labelled_strings(docs)))
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

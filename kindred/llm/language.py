@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm.tables import read
+from kindred.llm.tables import read, small_batches
 
 # Longest context in bytes.
 MAX_ORDER = 3
@@ -92,6 +92,7 @@ def train(labelled: DataFrame, max_order: int = MAX_ORDER, per_language: int = D
     share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
+    small_batches()
     counted = sample.mapInArrow(lambda b: _count_grams(b, max_order), "lang string, depth int, gram long, n long")
     table = (counted.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))).toArrow()
     names = table.column("lang").to_pylist()
@@ -175,6 +176,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
 
     A text that is null or has no letter gets ``und`` and score 0, as does every text if the model was
     trained on nothing.  Ties go to the language that comes first in the alphabet."""
+    small_batches()
 
     @F.arrow_udf(RESULT)
     def best(column: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.llm.tables import read, stored, whole_text
+from kindred.llm.tables import read, small_batches, stored, whole_text
 
 WINDOW = 2048
 # Lengths are told apart in steps of so many tokens.
@@ -49,6 +49,7 @@ def token_pieces(text: Column, tokenizer_dir: str, window: int = WINDOW) -> Colu
     """A text's tokens and the end token, cut every ``window`` tokens: ``start`` (tokens before the piece) and ``ids``
     (little-endian unsigned 32-bit numbers).  Names of special tokens in a text are ordinary text."""
     path = os.path.join(tokenizer_dir, VOCABULARY)
+    small_batches()
 
     @F.arrow_udf(PIECES)
     def pieces(column: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm.tables import read, whole_text
+from kindred.llm.tables import read, small_batches, whole_text
 
 # A name, an assignment and the value; letters count in either case.
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -109,24 +109,41 @@ def labelled_strings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
                 secret += [True] * len(values) + [False] * len(rest)
             yield pa.RecordBatch.from_pydict({"string": pa.array(strings, pa.string()), "secret": pa.array(secret, pa.bool_())})
 
+    small_batches()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return docs.select(whole_text().alias("text")).where(draw < share).mapInArrow(label, "string string, secret boolean")
 
 
-def find_secrets(text: Column, model: StringModel | None, margin: float = MARGIN) -> Column:
+def all_spans(text: str, model: StringModel | None, margin: float = MARGIN) -> list[tuple[int, int, str]]:
+    """What the patterns find and the strings that the model takes for random, in order of start."""
+    found = pattern_spans(text)
+    if model is not None:
+        found += [(m.start(), m.end(), MODEL_KIND) for m in other_strings(text, found) if model.score(m[0]) >= margin]
+        found.sort(key=lambda x: x[0])
+    return found
+
+
+def masked(text: str, spans: list[tuple[int, int, str]], mask: str) -> str:
+    """The text with each stretch that the spans cover replaced by ``mask``."""
+    at, parts = 0, []
+    for start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def find_secrets(text: Column, model: StringModel | None) -> Column:
     """Every secret of a text column as ``kind, start, end``: code points from 0, the end not included.
 
     Null texts count as empty and give an empty list."""
+    small_batches()
 
     @F.arrow_udf(SPANS)
     def spans(column: pa.Array) -> pa.Array:
         kinds, starts, ends, offsets = [], [], [], [0]
-        for value in column.to_pylist():
-            found = pattern_spans(value or "")
-            if model is not None:
-                found += [(m.start(), m.end(), MODEL_KIND) for m in other_strings(value or "", found) if model.score(m[0]) >= margin]
-                found.sort(key=lambda x: x[0])
-            for a, b, kind in found:
+        for value in column:
+            for a, b, kind in all_spans(value.as_py() or "", model):
                 kinds.append(kind)
                 starts.append(a)
                 ends.append(b)
@@ -138,23 +155,15 @@ def find_secrets(text: Column, model: StringModel | None, margin: float = MARGIN
     return spans.asNondeterministic()(text)
 
 
-def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """A text column with each stretch that ``spans`` cover replaced by ``mask``; null stays null."""
+def mask_secrets(text: Column, model: StringModel | None, mask: str = "[secret]") -> Column:
+    """A text column with its secrets replaced by ``mask``; null stays null."""
+    small_batches()
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = texts.to_pylist()
-        for row, spans in enumerate(found.to_pylist()):
-            at, parts = 0, []
-            for span in sorted(spans or (), key=lambda x: x["start"]):
-                if span["start"] >= at:
-                    parts += [out[row][at:span["start"]], mask]
-                at = max(at, span["end"])
-            if parts:
-                out[row] = "".join([*parts, out[row][at:]])
-        return pa.array(out, pa.string())
-
-    return masked(text, spans)
+    def clean(column: pa.Array) -> pa.Array:
+        return pa.array([x and masked(x, all_spans(x, model), mask) for x in column.to_pylist()], pa.string())
+
+    return clean.asNondeterministic()(text)
 
 
 def _joined(spans: Column) -> Column:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm.tables import read, stored
+from kindred.llm.tables import read, small_batches, stored
 from kindred.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -126,6 +126,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
     Null and empty texts have fingerprint 0 and are linked with each other.  Ids that are null never lead a group unless
     it has no other."""
+    small_batches()
 
     @F.arrow_udf("long")
     def prints(column: pa.Array) -> pa.Array:

@@ -24,3 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text column with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+# Text sent to a Python worker at a time.  Texts have no longest length, so a count of rows bounds nothing.
+BATCH_BYTES = 4 << 20
+
+
+def small_batches() -> None:
+    """Lets the session send text to Python workers in batches of a few megabytes."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
