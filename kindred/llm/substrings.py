@@ -10,7 +10,9 @@ reach:
 2. Below the prefixes that occur again, suffixes go on to the depth of a whole window.  An inner node there
    is a repeated window, and the windows that follow each other in a document make up a maximal repeat.
 
-Tasks read the nodes in order and keep one row at a time, so a passage in very many documents needs no memory.
+Tasks read the nodes in order and keep one row at a time.  A node that branches within one batch of documents is
+known to be an inner one, so only one of its suffixes goes on to the others and the rest are spread
+by document: a passage in very many documents burdens no task.
 """
 
 from __future__ import annotations
@@ -88,8 +90,34 @@ def _nodes(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return chosen, _stretches(words, WORD_FACTOR, whole, whole + window), prefixes[most == prefixes]
 
 
-def _inner(batches, *columns: str):
-    """Of rows in order of ``node``, the ``columns`` of those whose node the row before or after has too."""
+SUFFIXES = "node long, document long, value long, known boolean"
+
+
+def _suffixes(nodes: list[np.ndarray], documents: list[int], values: list[np.ndarray], runs: bool):
+    """One row for each suffix of a batch, given its node, document and value.  ``runs``: values are words in a row,
+    written as the first one and, in the low 32 bits, how many follow each other."""
+    if not nodes:
+        return
+    node, value = np.concatenate(nodes).view(np.int64), np.concatenate(values).astype(np.int64)
+    document = np.repeat(np.array(documents, np.int64), [len(n) for n in nodes])
+    _, first, inverse, counts = np.unique(node, return_index=True, return_inverse=True, return_counts=True)
+    known = counts[inverse] > 1
+    sent = ~known
+    sent[first] = True
+    own, at = document[known], value[known]
+    if runs and len(at):
+        begins = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)]))
+        own, at = own[begins], at[begins] << 32 | np.diff(np.append(begins, len(at)))
+    single = value[sent] << 32 | 1 if runs else value[sent]
+    yield pa.RecordBatch.from_pydict({
+        "node": pa.array(np.concatenate([node[sent], _mixed(own.view(np.uint64)).view(np.int64)])),
+        "document": pa.array(np.concatenate([document[sent], own])), "value": pa.array(np.concatenate([single, at])),
+        "known": pa.array(np.repeat([False, True], [len(single), len(at)]))})
+
+
+def _inner(batches):
+    """Of rows in order of ``node``: ``document`` and ``value`` of those whose node the row before or after has too, and
+    of those known to have an inner node."""
     held, matched = None, False
     for batch in batches:
         if not batch.num_rows:
@@ -97,50 +125,52 @@ def _inner(batches, *columns: str):
         rows = pa.Table.from_batches([batch] if held is None else [held, batch])
         node = rows.column("node").to_numpy()
         same = node[1:] == node[:-1]
-        keep = np.concatenate([[matched], same]) | np.concatenate([same, [False]])
+        keep = np.concatenate([[matched], same]) | np.concatenate([same, [False]]) | rows.column("known").to_numpy()
         matched = bool(keep[-1])
         keep[-1] = False
         held = batch.slice(batch.num_rows - 1)
-        yield from rows.filter(pa.array(keep)).select(columns).to_batches()
+        yield from rows.filter(pa.array(keep)).select(["document", "value"]).to_batches()
     if matched:
-        yield held.select(list(columns))
+        yield held.select(["document", "value"])
 
 
-def _shared(suffixes: DataFrame, column: str) -> DataFrame:
-    """``document`` and ``values``, the list of its ``column`` values whose node has two or more suffixes."""
+def _shared(suffixes: DataFrame) -> DataFrame:
+    """``document`` and the list of its ``values`` whose node has two or more suffixes."""
     partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = suffixes.repartition(partitions, "node").sortWithinPartitions("node")
-    kind = dict(suffixes.dtypes)[column]
-    inner = ordered.mapInArrow(lambda b: _inner(b, "document", column), f"document long, {column} {kind}")
-    return inner.groupBy("document").agg(F.collect_set(column).alias("values"))
+    inner = ordered.mapInArrow(_inner, "document long, value long")
+    return inner.groupBy("document").agg(F.collect_set("value").alias("values"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``document, starts``: at which words of a document windows begin that also stand elsewhere.
+    """``document, starts``: where windows begin in a document that also stand elsewhere, as runs of words: the number
+    of the first one, and in the low 32 bits how many follow each other.
 
-    ``docs`` holds ``document``, a number that only rows with the same text share, and ``text``."""
+    ``docs`` holds ``document``, a number that only rows with the same text share, ``text``, and any other columns."""
 
     def file_prefixes(batches):
         for batch in batches:
+            filed, documents = [], []
             for document, text in zip(batch.column("document").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
-                filed = _nodes(text.as_py(), window)[2].view(np.int64)
-                if len(filed):
-                    yield pa.RecordBatch.from_pydict({"node": pa.array(filed), "document": pa.array(np.full(len(filed), document))})
+                filed.append(_nodes(text.as_py(), window)[2])
+                documents.append(document)
+            yield from _suffixes(filed, documents, [f.view(np.int64) for f in filed], runs=False)
 
     def file_windows(batches):
         for batch in batches:
+            nodes, documents, starts = [], [], []
             for document, text, prefixes in zip(batch.column("document").to_pylist(), batch.column("text").cast(pa.binary()),
-                                               batch.column("prefixes"), strict=True):
+                                                batch.column("values"), strict=True):
                 chosen, whole, _ = _nodes(text.as_py(), window)
-                starts = np.flatnonzero(np.isin(chosen.view(np.int64), prefixes.values.to_numpy()))
-                if len(starts):
-                    yield pa.RecordBatch.from_pydict({"node": pa.array(whole.view(np.int64)[starts]), "document": pa.array(
-                        np.full(len(starts), document)), "start": pa.array(starts.astype(np.int32))})
+                starts.append(np.flatnonzero(np.isin(chosen.view(np.int64), prefixes.values.to_numpy())))
+                nodes.append(whole[starts[-1]])
+                documents.append(document)
+            yield from _suffixes(nodes, documents, starts, runs=True)
 
-    first = docs.mapInArrow(file_prefixes, "node long, document long").withColumn("prefix", F.col("node"))
-    again = docs.join(_shared(first, "prefix").withColumnRenamed("values", "prefixes"), "document")
-    windows = again.select("document", "text", "prefixes").mapInArrow(file_windows, "node long, document long, start int")
-    return _shared(windows, "start").withColumnRenamed("values", "starts")
+    prefixes = _shared(docs.select("document", "text").mapInArrow(file_prefixes, SUFFIXES))
+    # All columns go along, so that a later join of the same rows by document can use the same shuffle.
+    windows = docs.join(prefixes, "document").mapInArrow(file_windows, SUFFIXES)
+    return _shared(windows).withColumnRenamed("values", "starts")
 
 
 def without_windows(text: Column, starts: Column, window: int = WINDOW_WORDS) -> Column:
@@ -154,9 +184,9 @@ def without_windows(text: Column, starts: Column, window: int = WINDOW_WORDS) ->
             n = len(words)
             if own.is_valid:
                 change = np.zeros(n + 1, np.int64)
-                at = own.values.to_numpy()
-                np.add.at(change, at, 1)
-                np.add.at(change, at + window, -1)
+                runs = own.values.to_numpy()
+                np.add.at(change, runs >> 32, 1)
+                np.add.at(change, (runs >> 32) + (runs & 0xFFFFFFFF) - 1 + window, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
             out.append((n, n - len(words), b" ".join(words)))
         n, removed, rest = zip(*out, strict=True) if out else ((), (), ())
@@ -175,7 +205,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     count as two places."""
     small_batches()
     keyed = docs.select("doc_id", whole_text().alias("text")).withColumn("document", F.xxhash64("doc_id", "text"))
-    found = keyed.select("document", "text", "doc_id").join(repeated_windows(keyed.select("document", "text"), window), "document", "left")
+    found = keyed.join(repeated_windows(keyed, window), "document", "left")
     return found.select("doc_id", without_windows(F.col("text"), F.col("starts"), window).alias("kept"))
 
 
