@@ -32,7 +32,7 @@ LITERAL = "
 MARKS = ".,;:!?"
 WORD = re.compile(rf" *[^\W\d_]+(?=[{MARKS}])| *[^ ]+| +")
 # Words that a worker remembers before it lets go of those not met for as long.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 
 RESULT = "struct<ids: array<int>, scores: array<double>, changes: array<array<struct<word: int, ids: array<int>>>>, exact: boolean>"
 CHANGES = pa.list_(pa.list_(pa.struct([("word", pa.int32()), ("ids", pa.list_(pa.int32()))])))
