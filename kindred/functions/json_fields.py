@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as a VARIANT, or NULL when it is not valid JSON."""
+    """The body as a VARIANT, or NULL when it is not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows.  Text after the value can't be
+    valid both inside an array and as an object's member, so the body is tried in both places."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    as_member = F.try_parse_json(F.concat(F.lit('{"body":'), b, F.lit("}")))
+    as_item = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    return F.when(as_member.isNotNull(), F.variant_get(as_item, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -27,14 +32,14 @@ def member(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def member_text(v: Column, name: str, missing: Column) -> Column:
-    """A member as text: a JSON string decoded exactly, another value as compact JSON text,
-    and ``missing`` when the member is absent or JSON null."""
+def member_text(v: Column, name: str, missing: Column, body: str | None = None) -> Column:
+    """A member as text: a JSON string decoded exactly, another value as compact JSON text (in the order
+    and spelling of the column ``body``, if one is named), and ``missing`` when the member is absent or JSON null."""
     m = member(v, name)
     return (
         F.when(m.isNull() | F.is_variant_null(m), missing)
         .when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string"))
-        .otherwise(F.to_json(m))
+        .otherwise(F.to_json(m) if body is None else F.get_json_object(body, f"$.{name}"))
     )
 
 

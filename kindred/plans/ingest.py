@@ -139,8 +139,8 @@ def parse_search_requests(search_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = first.where(ok).select(
         "request_id",
         "received_at",
-        J.member_text(F.col("_v"), "title", F.lit("")).alias("title"),
-        J.member_text(F.col("_v"), "description", F.lit("")).alias("description"),
+        J.member_text(F.col("_v"), "title", F.lit(""), "body").alias("title"),
+        J.member_text(F.col("_v"), "description", F.lit(""), "body").alias("description"),
     ).withColumn("valid", (F.length("title") > 0) & (F.length("description") > 0))
     rejected = first.where(~ok).select("request_id", "received_at", "body")
     return accepted, rejected
@@ -186,8 +186,8 @@ def parse_feedback(feedback_log: DataFrame) -> tuple[DataFrame, DataFrame]:
         "sent_at",
         "received_at",
         J.truthy_member(F.col("_v"), "helpful", absent=True).alias("helpful"),
-        J.member_text(F.col("_v"), "title", none).alias("title"),
-        J.member_text(F.col("_v"), "description", none).alias("description"),
+        J.member_text(F.col("_v"), "title", none, "body").alias("title"),
+        J.member_text(F.col("_v"), "description", none, "body").alias("description"),
     )
     rejected = parsed.where(~ok).select("request_id", "sent_at", "received_at", "body")
     return votes, rejected

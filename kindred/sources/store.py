@@ -37,14 +37,6 @@ class EmbedderMismatch(ValueError):
     """Vectors of a different embedding model would be mixed with the stored ones."""
 
 
-def _norm_path(p: str) -> str:
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    return p.rstrip("/")
-
-
 def _hadoop_path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -57,13 +49,33 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def _qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and authority, absolute and without ``..``."""
+    fs, path = _hadoop_path(spark, location)
+    return str(fs.makeQualified(path).toString()).rstrip("/") + "/"
+
+
+def _read_folders(df: DataFrame) -> list[str]:
+    """The files and folders that a plan names as its input, not the files inside them."""
+    leaves, found = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(k).toString() for k in range(roots.size())]
+    return found
+
+
 def assert_not_reading(df: DataFrame, location: str) -> None:
-    """Raise :class:`UnsafeWrite` when ``location`` holds any file that ``df`` reads."""
-    target = _norm_path(location)
-    for f in df.inputFiles():
-        src = _norm_path(f)
-        if src == target or src.startswith(target + "/"):
-            raise UnsafeWrite(f"refusing to overwrite {location}: the data being written reads {f}")
+    """Raise :class:`UnsafeWrite` when ``location`` holds any file that ``df`` reads.
+
+    An existing folder inside one that ``df`` reads counts as read, too."""
+    spark = df.sparkSession
+    target = _qualified(spark, location)
+    for source in _read_folders(df):
+        read = _qualified(spark, source)
+        if read.startswith(target) or target.startswith(read) and path_exists(spark, location):
+            raise UnsafeWrite(f"refusing to overwrite {location}: the data being written reads {source}")
 
 
 def replace_table(df: DataFrame, location: str) -> DataFrame:
@@ -124,8 +136,9 @@ def bucket_of(id_col: str, buckets: int):
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    # One write task per bucket: each bucket gets whole files instead of one file per input task.
-    return to_corpus_columns(df).withColumn("bucket", bucket_of("id", buckets)).repartition("bucket")
+    # Rows of a bucket are brought together, so it gets few files; adaptive execution splits a large
+    # bucket over as many write tasks as its size asks for.
+    return to_corpus_columns(df).withColumn("bucket", bucket_of("id", buckets)).hint("rebalance", "bucket")
 
 
 def to_corpus_columns(df: DataFrame) -> DataFrame:
@@ -173,7 +186,7 @@ def replace_buckets(spark: SparkSession, location: str, changed: DataFrame, stag
     stored = spark.read.parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
     # ``touched`` holds at most one row per bucket, a number fixed when the corpus was created.
     kept = stored.join(new_rows.select("id"), "id", "left_anti").select(*new_rows.columns)
-    rebuilt = kept.unionByName(new_rows).repartition("bucket")
+    rebuilt = kept.unionByName(new_rows).hint("rebalance", "bucket")
     rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     staged = spark.read.parquet(staging)
     n_touched = staged.select("bucket").distinct().count()

@@ -59,9 +59,11 @@ def start_feedback_to_corpus(
 
 def vote_counts(feedback: DataFrame, lateness: str = "1 hour", window: str = "1 hour") -> DataFrame:
     """Helpful and unhelpful votes per ``window`` of send time; bodies that are not JSON objects and
-    rows without a send time are not counted."""
+    rows without a send time are not counted, nor are votes that arrived more than ``lateness`` after they
+    were sent, however the rows are dealt into micro-batches."""
     v = J.parse_body("body")
-    votes = feedback.where(F.col("sent_at").isNotNull()).withColumn("_v", v).where(J.is_object(F.col("_v")))
+    in_time = F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {lateness}")
+    votes = feedback.where(F.col("sent_at").isNotNull() & F.coalesce(in_time, F.lit(True))).withColumn("_v", v).where(J.is_object(F.col("_v")))
     helpful = J.truthy_member(F.col("_v"), "helpful", absent=True)
     votes = votes.select("sent_at", helpful.alias("helpful"))
     return (

@@ -217,3 +217,12 @@ def test_sharing_identical_queries_changes_nothing(spark):
         return sorted((r["request_id"], r["rank"], r["id"], round(r["distance"], 12)) for r in df.collect())
 
     assert ranked(knn_join(q_df, c_df, 5, dim=6, share_identical_queries=True)) == ranked(knn_join(q_df, c_df, 5, dim=6))
+
+
+def test_connected_components_of_a_long_chain(spark):
+    """The smallest id stands at the far end of the chain."""
+    chain = list(range(2, 201)) + [1]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src bigint, dst bigint")
+    found = connected_components(edges).collect()
+    assert len(found) == 200
+    assert {r.component for r in found} == {1}
