@@ -48,7 +48,9 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """The documents' tokens in sequences of fixed length: a row for each piece, with its tokens."""
     pieces = stored(packing.tokenize(docs, os.environ["TOKENIZER_DIR"]), "tokens")
     placed = packing.pack(pieces.drop("ids"))
-    return placed.join(pieces.select("doc_id", "start", "ids"), ["doc_id", "start"])
+    tokens = pieces.select(F.col("doc_id").alias("_doc"), F.col("start").alias("_start"), "ids")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("start") == F.col("_start"))
+    return placed.join(tokens, same).drop("_doc", "_start")
 
 
 STAGES = [

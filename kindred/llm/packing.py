@@ -152,7 +152,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, step: int = STEP) -> DataFrame
     for row in counts.groupBy("_bin").agg(F.sum("_count").alias("n")).collect():
         histogram[row["_bin"]] = row["n"]
     # Pieces are numbered by length; a slot takes a run of numbers, one for each repeat of its combination.
-    number, first_of, sequence, slots = np.concatenate([[0], np.cumsum(histogram)]), [], 0, []
+    number = np.concatenate([[0], np.cumsum(histogram)])
+    sequence, slots = 0, []
     at = number[:-1].copy()
     for lengths, times in plan(histogram):
         for place, length in enumerate(lengths):
