@@ -53,3 +53,9 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of one exported table inside a data folder (``<dir>/<table>.parquet``)."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def table_glob(data_dir: str, table: str) -> str:
+    """The path of one exported table as a pattern that matches nothing else; a stream reads a single file only
+    through a pattern."""
+    return table_path(data_dir, table)[:-1] + "[t]"

@@ -22,19 +22,24 @@ def accepted_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     return answers.join(accepted, answers["id"] == accepted["_aid"], "left_semi")
 
 
-def attach_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
+def answers_by_question(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The columns of ``answers`` (one row per id) under the ``id`` of the question that accepts the answer.
+
+    Questions without an accepted answer, most of them, drop out before the join."""
+    accepted = questions.where(F.col("accepted_answer_id").isNotNull()).select("id", F.col("accepted_answer_id").alias("_aid"))
+    return accepted.join(answers.withColumnRenamed("id", "_aid"), "_aid").drop("_aid")
+
+
+def attach_answers(questions: DataFrame, answers: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """Left-join questions (with ``accepted_answer_id``) to the cleaned body of their accepted answer.
 
     ``questions`` must hold one row per id and ``answers`` one row per id.  Questions without an
     answer id, with a dangling id or with a NULL answer body keep a NULL ``clean_answer_body``.
 
-    Most questions have no accepted answer.  In a shuffle join every NULL key lands in the same
-    task, so those questions bypass the join and get a typed NULL instead.
+    Answers are brought to the question's own id first.  Questions that are already distributed by id,
+    as their newest versions are, then stay where they are, and no task gathers the ones without an
+    answer.  ``accepted`` may give ``id, accepted_answer_id`` of the same questions from a narrower
+    plan, so that this step does not read their bodies.
     """
-    used = accepted_answers(answers.select("id", "body"), questions)
-    cleaned = used.select(F.col("id").alias("_aid"), strip_html("body").alias("clean_answer_body"))
-    has_id = questions.where(F.col("accepted_answer_id").isNotNull())
-    joined = has_id.join(cleaned, has_id["accepted_answer_id"] == cleaned["_aid"], "left").drop("_aid")
-    unanswered = questions.where(F.col("accepted_answer_id").isNull()).withColumn(
-        "clean_answer_body", F.lit(None).cast("string"))
-    return joined.unionByName(unanswered)
+    found = answers_by_question(questions if accepted is None else accepted, answers.select("id", "body"))
+    return questions.join(found.select("id", strip_html("body").alias("clean_answer_body")), "id", "left")

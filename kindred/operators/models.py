@@ -14,15 +14,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.config import HASHED_DIM, HASHED_MODEL_NAME
-from kindred.functions.text import SENTENCE_PATTERN
+from kindred.functions.replies import extract_summary, reply_failure
+from kindred.functions.text import SENTENCE_PATTERN, summary_prompt, ticket_content
 from kindred.functions.vectors import TOKEN_PATTERN
 from kindred.sources.store import EmbedderMismatch
 
@@ -30,6 +33,22 @@ BatchModel = Callable[[list[str]], list]
 ModelFactory = Callable[[], BatchModel]
 
 
+@dataclass(frozen=True)
+class CorpusModels:
+    """The supplied models that a corpus is built and grown with.
+
+    ``name`` and ``dim`` are recorded with the corpus.  With an ``instruction`` the text model is a
+    generative one: it gets a prompt for each ticket and answers with a JSON reply that holds the summary.
+    Without one it gets the ticket's content and returns the summary itself."""
+
+    summarizer: ModelFactory
+    embedder: ModelFactory
+    name: str
+    dim: int
+    instruction: str | None = None
+    batch_size: int = 64
+
+
 def _run_batches(texts: list, model: BatchModel, batch_size: int, retries: int) -> tuple[list, list]:
     results: list = [None] * len(texts)
     errors: list = [None] * len(texts)
@@ -86,6 +105,21 @@ def apply_text_model(
     return df.mapInPandas(run, schema)
 
 
+def summarize_with(df: DataFrame, factory: ModelFactory, instruction: str | None = None, batch_size: int = 64) -> DataFrame:
+    """Add ``summary`` and ``summary_error`` to rows with ``title`` and ``clean_question_body``.
+
+    ``instruction`` is as in :class:`CorpusModels`; a reply without a summary is an error that says why."""
+    if instruction is None:
+        asked = ticket_content("title", "clean_question_body")
+    else:
+        asked = summary_prompt("title", "clean_question_body", instruction)
+    answered = apply_text_model(df.withColumn("_asked", asked), "_asked", factory, "summary", batch_size).drop("_asked")
+    if instruction is None:
+        return answered
+    failure = F.when(F.col("summary").isNotNull(), reply_failure("summary"))
+    return answered.withColumns({"summary": extract_summary("summary"), "summary_error": F.coalesce("summary_error", failure)})
+
+
 def apply_embedding_model(
     df: DataFrame,
     text_col: str,

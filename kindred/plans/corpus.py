@@ -10,13 +10,17 @@ clean_answer_body, summary, embedding``.  Two builds exist:
 
 Both write the staging tickets first, build the corpus from the stored staging table, store the
 corpus at a new location with its embedder recorded, and only then drop the staging table.
+
+A corpus built from stored model output also records a *version* of every ticket: a hash of all that
+the ticket is made of.  A refresh compares these narrow versions and rebuilds only the tickets whose
+version is new or changed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred import schemas
@@ -24,6 +28,7 @@ from kindred.config import HASHED_DIM, HASHED_MODEL_NAME, MODEL_A, MODEL_B, STOR
 from kindred.functions.replies import extract_summary, reply_failure
 from kindred.functions.text import lead_sentences
 from kindred.functions.vectors import as_double, cosine_distance, hashed_embedding, is_usable, vector_problem
+from kindred.operators.answers import accepted_answers, answers_by_question
 from kindred.operators.versions import current_questions, one_per_key
 from kindred.plans.prepare import prepare_tickets
 from kindred.sources import store, tables
@@ -112,6 +117,30 @@ def enrich_with_stored_models(tickets: DataFrame, replies: DataFrame, vectors: D
     return store.to_corpus_columns(out)
 
 
+def _content_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns; a NULL counts as a value, so it cannot trade places with its neighbour."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+
+
+def source_versions(questions: DataFrame, answers: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``id, version`` for every question: a hash of its current title, body and accepted answer, its replies and
+    its vectors.  Texts are hashed where they are read, so only numbers are shuffled."""
+    asked = questions.select("id", "accepted_answer_id", "last_activity_date", _content_hash("title", "body").alias("question"))
+    asked = current_questions(asked, "accepted_answer_id", "question")
+    answered = answers_by_question(asked, one_per_key(answers.select("id", _content_hash("body").alias("answer")), "id"))
+
+    def combined(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        # Independent of the order of rows; the count tells repeated rows, which cancel out, from none.
+        return rows.select("id", _content_hash(*columns).alias("_h")).groupBy("id").agg(
+            F.bit_xor("_h").alias(name), F.count("*").alias(f"{name}_rows"))
+
+    reply = combined(replies, "reply", "replied_at", "response")
+    vector = combined(vectors.where(F.col("model") == MODEL_A), "vector", "embedding")
+    parts = asked.join(answered, "id", "left").join(reply, "id", "left").join(vector, "id", "left")
+    version = _content_hash("question", "accepted_answer_id", "answer", "reply", "reply_rows", "vector", "vector_rows")
+    return parts.select("id", version.alias("version"))
+
+
 def reply_failures(replies: DataFrame) -> DataFrame:
     """Replies that yield no summary, with the reason; failed rows are reported, not dropped."""
     return replies.select("id", "model", "replied_at", reply_failure("response").alias("reason")).where(
@@ -147,9 +176,12 @@ def build_ticket_corpus(
     """
     spark = questions.sparkSession
     staging_location = f"{location.rstrip('/')}-staging"
-    staging = store.replace_table(prepare_tickets(questions, answers), staging_location)
+    # Versions come first: should a source change in between, the next refresh rebuilds its tickets.
+    versions = store.replace_table(source_versions(questions, answers, replies, vectors), f"{staging_location}/versions")
+    staging = store.replace_table(prepare_tickets(questions, answers), f"{staging_location}/tickets")
     corpus = enrich_with_stored_models(staging, replies, vectors)
     stored = store.store_corpus(corpus, location, MODEL_A, STORED_DIM)
+    store.record_versions(versions, location)
     store.drop_table(spark, staging_location)
     return stored, reply_failures(replies)
 
@@ -169,13 +201,14 @@ def build_default_corpus(questions: DataFrame, answers: DataFrame, location: str
     return stored
 
 
-def reembed(questions: DataFrame, vectors: DataFrame, model: str = MODEL_B, dim: int = STORED_DIM) -> DataFrame:
-    """Every current question with the vector of another model: ``id, model, embedding`` (NULL
-    when that model has no usable vector for it).  No vector of the previous model remains."""
-    ids = questions.select("id").distinct()
-    return ids.join(usable_vectors(vectors, model, dim), "id", "left").select(
-        "id", F.lit(model).alias("model"), "embedding"
-    )
+def reembed(corpus_location: str, vectors: DataFrame, location: str, model: str = MODEL_B, dim: int = STORED_DIM) -> DataFrame:
+    """Store the corpus anew at ``location`` with the vectors of another model, and record that model.
+
+    A ticket for which the model has no usable vector gets NULL, so no vector of the previous model remains.
+    The old corpus is left as it is; searches move over by naming the new location."""
+    stored = store.scan_corpus(vectors.sparkSession, corpus_location).drop("embedding")
+    switched = stored.join(usable_vectors(vectors, model, dim), "id", "left")
+    return store.store_corpus(switched, location, model, dim)
 
 
 def refresh_corpus(
@@ -185,32 +218,49 @@ def refresh_corpus(
     replies: DataFrame,
     vectors: DataFrame,
 ) -> tuple[str, int]:
-    """Refresh a stored corpus in place for new and edited questions.
+    """Refresh a stored corpus in place for new and changed questions, answers, replies and vectors.
 
-    The tickets are rebuilt lazily and compared with the stored rows on every column; only the
-    tickets that are new or differ are kept, and only the storage buckets holding them are
-    rewritten (:func:`kindred.sources.store.replace_buckets`).  Unchanged tickets keep their stored
-    files.  Returns ``(corpus_location, changed_tickets)``; a refresh with nothing to change writes
-    nothing.
+    The recorded version of every ticket is compared with that of the given tables.  Only tickets
+    whose version is new or differs are cleaned and enriched, and only the storage buckets holding them
+    are rewritten (:func:`kindred.sources.store.replace_buckets`).  All other tickets keep their stored
+    row.  Returns ``(corpus_location, changed_tickets)``; a refresh with nothing to change leaves
+    the corpus as it is.
+
+    A corpus without recorded versions is rebuilt once and compared with its stored rows.  Versions are
+    recorded last, so a refresh that was cut short is simply done again.
     """
     spark = questions.sparkSession
-    stored = store.scan_corpus(spark, corpus_location)
-    fresh = enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors)
-    same = F.lit(True)
-    for c in schemas.CORPUS_COLUMNS[1:]:
-        same = same & F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}"))
-    compared = fresh.alias("f").join(stored.alias("s"), F.col("f.id") == F.col("s.id"), "left")
-    changed = compared.where(F.col("s.id").isNull() | ~same).select("f.*")
     workspace = f"{corpus_location.rstrip('/')}-refresh-{uuid.uuid4().hex[:12]}"
+    versions = store.replace_table(source_versions(questions, answers, replies, vectors), f"{workspace}/versions")
+    recorded = store.read_versions(spark, corpus_location)
+    if recorded is None:
+        fresh = enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors)
+        changed = _differing(fresh, store.scan_corpus(spark, corpus_location))
+    else:
+        ids = store.replace_table(versions.join(recorded, ["id", "version"], "left_anti").select("id"), f"{workspace}/ids")
+        questions, replies, vectors = (t.join(ids, "id", "left_semi") for t in (questions, replies, vectors))
+        answers = accepted_answers(answers.select("id", "body"), questions)
+        changed = enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors)
     # The changed rows are stored first: the bucket rewrite must not read the corpus it replaces.
     changed = store.replace_table(changed, f"{workspace}/changed")
     n_changed = changed.count()
     if n_changed:
         store.replace_buckets(spark, corpus_location, changed, f"{workspace}/buckets")
+    if n_changed or recorded is None:
+        store.record_versions(versions, corpus_location)
     store.drop_table(spark, workspace)
     return corpus_location, n_changed
 
 
+def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` that are not stored or differ from the stored row in any column."""
+    same = F.lit(True)
+    for c in schemas.CORPUS_COLUMNS[1:]:
+        same = same & F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}"))
+    compared = fresh.alias("f").join(stored.alias("s"), F.col("f.id") == F.col("s.id"), "left")
+    return compared.where(F.col("s.id").isNull() | ~same).select("f.*")
+
+
 # ---------------------------------------------------------------------------------------------
 # Vector checks
 
@@ -339,10 +389,10 @@ def run_cosine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reembed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch the corpus vectors to the other stored model and record that model with them."""
-    q, _, _, vectors = _raw(spark, data_dir)
-    location = new_workspace(spark, "reembedded")
-    out = reembed(current_questions(q, "last_activity_date"), vectors, MODEL_B, STORED_DIM)
-    stored = store.replace_table(out, location)
-    store.record_embedder(spark, location, MODEL_B, STORED_DIM)
-    return stored
+    """Build the corpus, switch its vectors to the other stored model, and return each ticket's vector with the
+    model recorded for it."""
+    old, new = new_workspace(spark, "corpus"), new_workspace(spark, "reembedded")
+    raw = _raw(spark, data_dir)
+    build_ticket_corpus(*raw, old)
+    switched = reembed(old, raw[3], new)
+    return switched.select("id", F.lit(store.read_embedder(spark, new)[0]).alias("model"), "embedding")

@@ -1,8 +1,9 @@
 """Prepare tickets: clean question and answer bodies, build content text, attach accepted answers.
 
-The whole preparation is one lazy plan: the current version of each question, a semi join that
-keeps only accepted answers (so tag removal runs only on answers that will be used), and a left
-join that keeps unanswered questions and dangling answer ids.  Storing it is one Parquet write.
+The whole preparation is one lazy plan: the current version of each question, a narrow join that
+brings accepted answers to their question's id (so tag removal runs only on answers that will be used),
+and a left join that keeps unanswered questions and dangling answer ids.  Question bodies are shuffled
+once.  Storing it is one Parquet write.
 """
 
 from __future__ import annotations
@@ -82,14 +83,15 @@ def prepare_tickets(questions: DataFrame, answers: DataFrame, limit: int | None
     clean_answer_body``.  Content is title, one space and the cleaned body (NULL if either is NULL).
     With ``limit`` only the lowest ids are kept, before the answer join.
     """
-    current = (current_questions(questions, "title", "body", "accepted_answer_id")
-               if "last_activity_date" in questions.columns else questions)
+    versioned = "last_activity_date" in questions.columns
+    current = current_questions(questions, "title", "body", "accepted_answer_id") if versioned else questions
+    accepted = current_questions(questions, "accepted_answer_id") if versioned else questions
     q = limit_questions(current.select("id", "title", "body", "accepted_answer_id"), limit)
     cleaned = q.select(
         "id", "title", strip_html("body").alias("clean_question_body"), "accepted_answer_id"
     ).withColumn("content", ticket_content("title", "clean_question_body"))
     one_answer = distinct_answers(answers.select("id", "body"))
-    joined = A.attach_answers(cleaned, one_answer)
+    joined = A.attach_answers(cleaned, one_answer, limit_questions(accepted.select("id", "accepted_answer_id"), limit))
     return joined.select(*schemas.TICKETS.fieldNames())
 
 

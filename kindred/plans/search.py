@@ -116,13 +116,14 @@ def search(
     return attach_ticket_text(neighbours, tickets)
 
 
-def text_requests(search_log: DataFrame, summarise: bool = False) -> DataFrame:
-    """Parsed requests with the hashed embedding of their query text (or of its lead sentences)."""
-    accepted, _ = parse_search_requests(search_log)
-    text = query_text("title", "description")
-    if summarise:
-        text = lead_sentences(text)
-    return accepted.select("request_id", hashed_embedding(text).alias("embedding"))
+def search_corpus(corpus_location: str, requests: DataFrame, model: str, dim: int, k: int = DEFAULT_K) -> DataFrame:
+    """Search a stored corpus with request vectors (``request_id, embedding``) of ``model``, which must be the
+    model recorded with the corpus."""
+    spark = requests.sparkSession
+    store.check_embedder(spark, corpus_location, model, dim)
+    corpus = store.scan_corpus(spark, corpus_location)
+    vectors = corpus.where(F.col("embedding").isNotNull()).select("id", "embedding")
+    return search(requests, vectors, corpus, dim=dim, k=k, share_identical_queries=True)
 
 
 def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, summarise: bool = False,

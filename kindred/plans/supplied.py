@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from kindred.config import new_workspace
 from kindred.functions.text import query_text
 from kindred.operators.models import (
+    CorpusModels,
     HashingEmbeddingModel,
     LeadSentenceModel,
     ModelFactory,
     apply_embedding_model,
     apply_text_model,
     require_model,
+    summarize_with,
 )
 from kindred.plans.corpus import build_default_corpus
 from kindred.plans.ingest import parse_search_requests
 from kindred.plans.prepare import prepare_tickets
-from kindred.plans.search import search
+from kindred.plans.search import search_corpus
 from kindred.sources import store, tables
 
 
-def summarize_tickets(tickets: DataFrame, factory: ModelFactory, batch_size: int = 64) -> DataFrame:
-    """``id, summary, summary_error`` for every ticket, from a supplied text model over its content.
-    Failed rows are kept with a NULL summary and their error."""
-    return apply_text_model(tickets.select("id", "content"), "content", factory, "summary", batch_size).select(
-        "id", "summary", "summary_error")
+def summarize_tickets(tickets: DataFrame, factory: ModelFactory, batch_size: int = 64,
+                      instruction: str | None = None) -> DataFrame:
+    """``id, summary, summary_error`` for every ticket, from a supplied text model over its content, or over a
+    prompt that begins with ``instruction``.  Failed rows are kept with a NULL summary and their error."""
+    asked = tickets.select("id", "title", "clean_question_body")
+    return summarize_with(asked, factory, instruction, batch_size).select("id", "summary", "summary_error")
 
 
 def embed_texts(
@@ -53,13 +56,16 @@ def build_corpus_with_models(
     dim: int,
     location: str,
     batch_size: int = 64,
+    instruction: str | None = None,
 ) -> DataFrame:
-    """Build a corpus with supplied models: summarise each ticket's content, store the summaries,
-    embed the stored summaries, and store the corpus with the embedder recorded.  Rows whose model
-    call failed keep NULL output; their errors are stored beside the corpus."""
+    """Build a corpus with supplied models: summarise each ticket, store the summaries, embed the
+    stored summaries, and store the corpus with the embedder recorded.  Rows whose model
+    call failed keep NULL output; their errors are stored beside the corpus.
+
+    A generative text model takes an ``instruction`` (see :class:`kindred.operators.models.CorpusModels`)."""
     spark = tickets.sparkSession
     staging_location = f"{location.rstrip('/')}-staging"
-    summarised = apply_text_model(tickets, "content", summarizer, "summary", batch_size)
+    summarised = summarize_with(tickets, summarizer, instruction, batch_size)
     staged = store.replace_table(summarised, staging_location)
     embedded = apply_embedding_model(staged, "summary", embedder, dim, "embedding", batch_size)
     embedded = store.replace_table(embedded, f"{location.rstrip('/')}-with-errors")
@@ -72,6 +78,12 @@ def build_corpus_with_models(
     return stored
 
 
+def build_corpus(tickets: DataFrame, models: CorpusModels, location: str) -> DataFrame:
+    """:func:`build_corpus_with_models` for models kept together, to grow the same corpus with them later."""
+    return build_corpus_with_models(tickets, models.summarizer, models.embedder, models.name, models.dim, location,
+                                    models.batch_size, models.instruction)
+
+
 def find_similar_with_model(
     corpus_location: str,
     requests: DataFrame,
@@ -90,8 +102,7 @@ def find_similar_with_model(
     if summarizer is not None:
         texts = apply_text_model(texts, "text", summarizer, "summary").select("request_id", F.col("summary").alias("text"))
     vectors = apply_embedding_model(texts, "text", embedder, dim).select("request_id", "embedding")
-    corpus = store.scan_corpus(spark, corpus_location)
-    return search(vectors, corpus.select("id", "embedding"), corpus, dim=dim, k=k)
+    return search_corpus(corpus_location, vectors, model_name, dim, k)
 
 
 def run_summarize_with_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@
 * :func:`scan_corpus` reads a corpus back with its declared schema (float vectors are widened).
 * :func:`drop_table` deletes a staging table folder that the same job created.
 * The embedding model's name and vector width are recorded beside the corpus (a ``_embedder``
-  folder, which Parquet readers skip), and :func:`check_embedder` refuses a different model.
+  folder, which Parquet readers skip), and :func:`check_embedder` refuses a different model.  The
+  versions of the tickets' sources are recorded the same way.
 
 A corpus is stored partitioned by ``bucket``, a hash of the ticket id into a fixed number of
 buckets (recorded with the embedder).  Appends add files to the buckets of their ids, and
@@ -25,6 +26,7 @@ from kindred import schemas
 from kindred.sources.tables import SchemaMismatch, check_schema
 
 EMBEDDER_FOLDER = "_embedder"
+VERSIONS_FOLDER = "_versions"
 # Buckets of a stored corpus by default; size them so one bucket holds about a gigabyte.
 DEFAULT_BUCKETS = 32
 
@@ -122,6 +124,19 @@ def read_buckets(spark: SparkSession, location: str) -> int | None:
     return int(row["buckets"]) if row and row["buckets"] is not None else None
 
 
+def record_versions(versions: DataFrame, location: str) -> None:
+    """Record the version of each ticket's sources (``id, version``) beside a stored corpus."""
+    replace_table(versions, f"{location.rstrip('/')}/{VERSIONS_FOLDER}")
+
+
+def read_versions(spark: SparkSession, location: str) -> DataFrame | None:
+    """The versions recorded with a corpus, or None where none were completely written."""
+    path = f"{location.rstrip('/')}/{VERSIONS_FOLDER}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.schema("id bigint, version bigint").parquet(path)
+
+
 def check_embedder(spark: SparkSession, location: str, model: str, dim: int) -> None:
     """Refuse to search or extend a corpus with vectors of another model or width."""
     recorded = read_embedder(spark, location)

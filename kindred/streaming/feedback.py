@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kindred import schemas
-from kindred.config import new_workspace, table_path
+from kindred.config import new_workspace, table_glob
 from kindred.functions import json_fields as J
+from kindred.operators.models import CorpusModels
 from kindred.plans.corpus import build_default_corpus
 from kindred.plans.feedback import added_ticket_ids, apply_feedback
 from kindred.sources import store, tables
@@ -42,11 +43,13 @@ def start_feedback_to_corpus(
     workspace: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    models: CorpusModels | None = None,
 ) -> StreamingQuery:
-    """Start the streaming feedback job; each micro-batch appends its addable unhelpful issues."""
+    """Start the streaming feedback job; each micro-batch appends its addable unhelpful issues, with the
+    ``models`` that the corpus was built with (the offline ones by default)."""
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_feedback(batch, corpus_location, f"{workspace}/epoch={epoch_id}")
+        apply_feedback(batch, corpus_location, f"{workspace}/epoch={epoch_id}", models)
 
     writer = (
         read_feedback_stream(spark, source, max_files_per_trigger)
@@ -118,10 +121,6 @@ def read_vote_counts(spark: SparkSession, output_location: str) -> DataFrame:
     return newest.select("window_start", "window_end", "_n.helpful", "_n.unhelpful")
 
 
-def _feedback_glob(data_dir: str) -> str:
-    return table_path(data_dir, "feedback_log").replace("feedback_log.parquet", "feedback_log*.parquet")
-
-
 def run_stream_feedback_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feedback log into the offline-model corpus, stop, restart on the same checkpoint,
     and return the tickets the stream added (the restart must add nothing)."""
@@ -129,7 +128,7 @@ def run_stream_feedback_to_corpus(spark: SparkSession, data_dir: str) -> DataFra
     corpus_location = f"{workspace}/corpus"
     build_default_corpus(tables.questions(spark, data_dir), tables.answers(spark, data_dir), corpus_location)
     for _ in range(2):
-        query = start_feedback_to_corpus(spark, _feedback_glob(data_dir), corpus_location,
+        query = start_feedback_to_corpus(spark, table_glob(data_dir, "feedback_log"), corpus_location,
                                          f"{workspace}/checkpoint", f"{workspace}/batches")
         query.awaitTermination()
     return added_ticket_ids(store.scan_corpus(spark, corpus_location))
@@ -138,6 +137,6 @@ def run_stream_feedback_to_corpus(spark: SparkSession, data_dir: str) -> DataFra
 def run_stream_feedback_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly helpful and unhelpful vote counts by send time from the feedback stream."""
     workspace = new_workspace(spark, "vote-counts")
-    query = start_vote_counts(spark, _feedback_glob(data_dir), f"{workspace}/out", f"{workspace}/checkpoint")
+    query = start_vote_counts(spark, table_glob(data_dir, "feedback_log"), f"{workspace}/out", f"{workspace}/checkpoint")
     query.awaitTermination()
     return read_vote_counts(spark, f"{workspace}/out")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kindred import schemas
-from kindred.config import DEFAULT_K, MODEL_A, STORED_DIM, new_workspace, table_path
+from kindred.config import DEFAULT_K, MODEL_A, STORED_DIM, new_workspace, table_glob
 from kindred.operators.versions import one_per_key
 from kindred.plans.corpus import usable_vectors
 from kindred.plans.ingest import first_arrivals
@@ -38,10 +38,10 @@ def start_search_stream(
     """Start the streaming search over search-log files arriving at ``source``.
 
     ``request_vectors``: ``request_id, embedding``; ``corpus_vectors``: ``id, embedding``;
-    ``tickets``: the ticket text.  Matches go to ``<output>/matches/epoch=N``.
+    ``tickets``: the ticket text.  Every micro-batch reads the last two, so they should be stored tables.
+    Matches go to ``<output>/matches/epoch=N``.
     """
     seen_root = f"{output_location}/seen"
-    vectors = one_per_key(request_vectors, "request_id")
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         fresh = first_arrivals(batch).select("request_id")
@@ -49,7 +49,7 @@ def start_search_stream(
             earlier = spark.read.parquet(seen_root).where(F.col("epoch") < F.lit(epoch_id)).select("request_id")
             fresh = fresh.join(earlier, "request_id", "left_anti")
         fresh = store.replace_table(fresh, f"{output_location}/pending/epoch={epoch_id}")
-        requests = vectors.join(fresh, "request_id", "left_semi")
+        requests = one_per_key(request_vectors.join(fresh, "request_id", "left_semi"), "request_id")
         matches = search(requests, corpus_vectors, tickets, dim=STORED_DIM, k=k, share_identical_queries=True)
         matches.write.mode("overwrite").parquet(f"{output_location}/matches/epoch={epoch_id}")
         fresh.write.mode("overwrite").parquet(f"{seen_root}/epoch={epoch_id}")
@@ -73,13 +73,15 @@ def read_stream_matches(spark: SparkSession, output_location: str) -> DataFrame:
 
 
 def run_stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the search log through the streaming search, stop, restart it on the same checkpoint
-    (the restart must answer nothing again) and return every match written."""
+    """Store the prepared tickets and their vectors, stream the search log through the streaming search,
+    stop, restart it on the same checkpoint (the restart must answer nothing again) and return every
+    match written."""
     workspace = new_workspace(spark, "search-stream")
-    source = table_path(data_dir, "search_log").replace("search_log.parquet", "search_log*.parquet")
+    source = table_glob(data_dir, "search_log")
     request_vectors = tables.request_vectors(spark, data_dir).where(F.col("model") == MODEL_A)
-    corpus_vectors = usable_vectors(tables.ticket_vectors(spark, data_dir))
-    tickets = prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir))
+    corpus_vectors = store.replace_table(usable_vectors(tables.ticket_vectors(spark, data_dir)), f"{workspace}/vectors")
+    tickets = store.replace_table(prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir)),
+                                  f"{workspace}/tickets")
     for _ in range(2):
         query = start_search_stream(spark, source, request_vectors.select("request_id", "embedding"),
                                     corpus_vectors, tickets, f"{workspace}/out", f"{workspace}/checkpoint")
