@@ -86,12 +86,13 @@ def _count_grams(batches, order: int):
 def train(labelled: DataFrame, max_order: int = MAX_ORDER, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """A model from ``labelled`` (``text``, ``lang``); rows with a null in either are left out.
 
-    About ``per_language`` texts of each language are used, picked by a hash of the text; byte strings
-    seen once in all are forgotten.  Only their counts come to the driver."""
+    About ``per_language`` different texts of each language are used, picked by a hash of the text, and copies
+    count once; byte strings seen once in all are forgotten.  Only their counts come to the driver."""
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    texts = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    share = texts.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
+    sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang").distinct()
     small_batches()
     counted = sample.mapInArrow(lambda b: _count_grams(b, max_order), "lang string, depth int, gram long, n long")
     table = (counted.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))).toArrow()
