@@ -14,6 +14,7 @@ among those of its length, and that number alone says which window it goes to.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -30,33 +31,55 @@ END_TOKEN = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split before their bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A text that holds this name has the token itself there.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+# The splitting pattern overflows its stack on a run of about a million spaces, so long runs are cut out first.
+LONG_RUN = 100_000
+SPACES = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_RUN},}}")
+UNSPLIT = r"[\s\S]+"
 
 PIECES = "array<struct<start: long, ids: binary>>"
 
 
-@lru_cache(maxsize=2)
-def _encoding(path: str):
+@lru_cache(maxsize=4)
+def _encoding(path: str, split: str = SPLIT):
     import base64
 
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The tokens of a text by the vocabulary at ``path``."""
+    encode, ids = _encoding(path).encode_ordinary, []
+    for number, part in enumerate(text.split(END_OF_TEXT)):
+        if number:
+            ids.append(END_OF_TEXT_ID)
+        at = 0
+        for run in SPACES.finditer(part) if len(part) >= LONG_RUN else ():
+            # The last space of a run belongs to the word after it.
+            end = run.end() - (run.end() < len(part))
+            ids += encode(part[at:run.start()])
+            ids += _encoding(path, UNSPLIT).encode_ordinary(part[run.start():end])
+            at = end
+        ids += encode(part[at:])
+    return ids
 
 
 def token_pieces(text: Column, tokenizer_dir: str, window: int = WINDOW) -> Column:
     """A text's tokens and the end token, cut every ``window`` tokens: ``start`` (tokens before the piece) and ``ids``
-    (little-endian unsigned 32-bit numbers).  Names of special tokens in a text are ordinary text."""
+    (little-endian unsigned 32-bit numbers)."""
     path = os.path.join(tokenizer_dir, VOCABULARY)
     small_batches()
 
     @F.arrow_udf(PIECES)
     def pieces(column: pa.Array) -> pa.Array:
-        encode = _encoding(path).encode_ordinary
         starts, ids, offsets = [], [], [0]
         for value in column:
-            data = np.array([*encode(value.as_py() or ""), END_TOKEN], "<u4").tobytes()
+            data = np.array([*token_ids(value.as_py() or "", path), END_TOKEN], "<u4").tobytes()
             for at in range(0, len(data), 4 * window):
                 starts.append(at // 4)
                 ids.append(data[at:at + 4 * window])
