@@ -130,14 +130,14 @@ def source_versions(questions: DataFrame, answers: DataFrame, replies: DataFrame
     answered = answers_by_question(asked, one_per_key(answers.select("id", _content_hash("body").alias("answer")), "id"))
 
     def combined(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        # Independent of the order of rows; the count tells repeated rows, which cancel out, from none.
-        return rows.select("id", _content_hash(*columns).alias("_h")).groupBy("id").agg(
-            F.bit_xor("_h").alias(name), F.count("*").alias(f"{name}_rows"))
+        # A sum doesn't depend on the order of rows, and repeated rows don't cancel out.
+        hashes = rows.select("id", _content_hash(*columns).cast("decimal(20,0)").alias("_h"))
+        return hashes.groupBy("id").agg(F.sum("_h").alias(name))
 
     reply = combined(replies, "reply", "replied_at", "response")
     vector = combined(vectors.where(F.col("model") == MODEL_A), "vector", "embedding")
     parts = asked.join(answered, "id", "left").join(reply, "id", "left").join(vector, "id", "left")
-    version = _content_hash("question", "accepted_answer_id", "answer", "reply", "reply_rows", "vector", "vector_rows")
+    version = _content_hash("question", "accepted_answer_id", "answer", "reply", "vector")
     return parts.select("id", version.alias("version"))
 
 

@@ -56,6 +56,17 @@ def test_refresh_rebuilds_only_tickets_with_changed_sources(spark):
     assert corpus.refresh_corpus(location, *changed)[1] == 0
 
 
+def test_refresh_sees_a_change_of_a_vector_that_is_stored_twice(spark):
+    def twice(position):
+        *others, vectors = sources(spark, vector=position)
+        return *others, vectors.unionByName(vectors)
+
+    location = new_workspace(spark, "twice")
+    corpus.build_ticket_corpus(*twice(3), location)
+    assert corpus.refresh_corpus(location, *twice(30))[1] == 1
+    assert {r["id"]: r["embedding"] for r in store.scan_corpus(spark, location).collect()}[3] == unit(30)
+
+
 def test_a_reembedded_corpus_refuses_vectors_of_the_old_model(spark):
     old, new = new_workspace(spark, "old"), new_workspace(spark, "new")
     raw = sources(spark)
