@@ -30,8 +30,6 @@ STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MODEL_KIND = "random"
 # The log-likelihood ratio, in bits, from which a string counts as random.
 MARGIN = 24.0
-# Documents whose strings are labelled for training, about.
-TRAINING_DOCUMENTS = 20_000
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -93,10 +91,9 @@ def train(labelled: DataFrame) -> StringModel | None:
     return StringModel(random - ordinary)
 
 
-def labelled_strings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``string, secret`` from about ``documents`` texts, picked by a hash: values that the patterns find
-    are secrets, and all other long strings are not."""
-    share = documents / max(1, docs.count())
+def labelled_strings(docs: DataFrame) -> DataFrame:
+    """``string, secret`` from all texts, as secrets may be rare: values that the patterns find are secrets, and
+    all other long strings are not."""
 
     def label(batches):
         for batch in batches:
@@ -110,8 +107,7 @@ def labelled_strings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
             yield pa.RecordBatch.from_pydict({"string": pa.array(strings, pa.string()), "secret": pa.array(secret, pa.bool_())})
 
     small_batches()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return docs.select(whole_text().alias("text")).where(draw < share).mapInArrow(label, "string string, secret boolean")
+    return docs.select(whole_text().alias("text")).mapInArrow(label, "string string, secret boolean")
 
 
 def all_spans(text: str, model: StringModel | None, margin: float = MARGIN) -> list[tuple[int, int, str]]:
