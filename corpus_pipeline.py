@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import exact, language, packing, secrets, simhash
-from kindred.llm.tables import read, stored
+from kindred.llm.tables import read, stored, whole_text
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A raw byte takes 8 bits: what the best language model can't code in less is not text of a known language.
@@ -26,16 +26,36 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.where(kept).select(*docs.columns)
 
 
+def _name(doc_id: str, text_sha256: Column) -> Column:
+    """What a row is found by: ids may be missing or repeated, so its text is part of it."""
+    return F.struct(F.col(doc_id).alias("doc_id"), text_sha256.alias("text_sha256"))
+
+
+def _named_once(docs: DataFrame, names: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``name`` in ``chosen``; ``names`` holds those of all rows."""
+    named = docs.withColumn("_name", _name("doc_id", F.sha2(whole_text(), 256)))
+    kept = named.join(chosen.select(F.col("name").alias("_name")), "_name", "left_semi")
+    # Only a table with repeated rows pays for another shuffle of its texts.
+    if names.groupBy("name").count().where("count > 1").take(1):
+        kept = kept.dropDuplicates(["_name"])
+    return kept.select(*docs.columns)
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each text."""
-    _, index = exact.text_classes(docs)
-    return docs.join(index.select("keep_id"), docs["doc_id"].eqNullSafe(F.col("keep_id")), "left_semi")
+    entries, index = exact.text_classes(docs)
+    return _named_once(docs, entries.select(_name("doc_id", F.col("text_sha256")).alias("name")),
+                       index.select(_name("keep_id", F.col("text_sha256")).alias("name")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id <=> component_id").select("component_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("component_id")), "left_semi")
+    # Groups are formed by row number, which no two documents share.
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", _name("doc_id", F.sha2(whole_text(), 256)).alias("name"))
+    found = simhash.near_duplicates(rows, "name")
+    first = F.min(F.struct(F.col("name.doc_id").isNull().alias("no_id"), "name")).alias("first")
+    chosen = found.groupBy("component_id").agg(first).select("first.name")
+    return _named_once(docs, found, chosen)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,11 +66,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' tokens in sequences of fixed length: a row for each piece, with its tokens."""
-    pieces = stored(packing.tokenize(docs, os.environ["TOKENIZER_DIR"]), "tokens")
-    placed = packing.pack(pieces.drop("ids"))
-    tokens = pieces.select(F.col("doc_id").alias("_doc"), F.col("start").alias("_start"), "ids")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("start") == F.col("_start"))
-    return placed.join(tokens, same).drop("_doc", "_start")
+    pieces = packing.tokenize(docs, os.environ["TOKENIZER_DIR"]).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = stored(pieces, "tokens")
+    return packing.pack(pieces.drop("ids")).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
 
 
 STAGES = [

@@ -120,9 +120,10 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return looked_up.join(filed, "key").where((F.col("a") != F.col("b")) & (distance <= MAX_DISTANCE)).select("id_a", "id_b")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def near_duplicates(docs: DataFrame, *others: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): ``doc_id, fingerprint`` (a signed 64-bit number) and
-    ``component_id``, the smallest id among the documents it is linked to, directly or through others.
+    ``component_id``, the smallest id among the documents it is linked to, directly or through others.  The columns
+    named in ``others`` are kept.
 
     Null and empty texts have fingerprint 0 and are linked with each other.  Ids that are null never lead a group unless
     it has no other."""
@@ -133,11 +134,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         found = [fingerprint(t or b"", shingle_words) for t in column.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
-    each = stored(docs.select("doc_id", prints(F.col("text")).alias("fingerprint")), "fingerprints")
+    each = stored(docs.select("doc_id", *others, prints(F.col("text")).alias("fingerprint")), "fingerprints")
     distinct = stored(each.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     merged = connected_components(fingerprint_links(distinct), "id_a", "id_b")
     groups = distinct.join(merged, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return each.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return each.join(groups, "fingerprint").select("doc_id", *others, "fingerprint", "component_id")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
