@@ -39,6 +39,8 @@ from kindred.operators.skew import salted_join
 BLOCK_BYTES = 32 << 20
 # Entries of one distance tile computed at a time inside a task.
 TILE_ENTRIES = 1 << 23
+# Most reference vectors of a self join, and rows of the table for each of them.
+MAX_REFERENCES, REFERENCE_ROWS = 1024, 256
 # Distances that differ by more than this always round to different 9-decimal values.
 ROUNDING_BAND = 2e-9
 
@@ -286,6 +288,11 @@ def rank_block_pairs(
         .cogroup(c_keyed.select("_ck", "_v", *group_cols).groupBy(*group_cols))
         .applyInArrow(_score_blocks(dim, k, out_schema, integer_valued), spark_schema)
     )
+    return rank_candidates(scored, k, query_key=query_key, neighbour_key=neighbour_key)
+
+
+def rank_candidates(scored: DataFrame, k: int, *, query_key: str, neighbour_key: str) -> DataFrame:
+    """The ``k`` best of the candidates ``_qk, _ck, _d`` of each query, by distance, then key."""
     dist = F.least(F.greatest(F.col("_d"), F.lit(0.0)), F.lit(2.0))
     ranked = scored.withColumn("_d", dist).withColumn(
         "rank",
@@ -299,6 +306,64 @@ def rank_block_pairs(
     )
 
 
+def _score_as_of(dim: int, k: int, out_schema: pa.Schema):
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return out_schema.empty_table()
+        # In order of time, what a tile of queries may see is a leading part of the corpus block.
+        left, right = left.sort_by("_at"), right.sort_by("_since")
+        at, since = left.column("_at").to_numpy(), right.column("_since").to_numpy()
+        q, c = _unit_rows(_matrix(left.column("_v"), dim)), _unit_rows(_matrix(right.column("_v"), dim))
+        ids = right.column("_ck").to_numpy()
+        step = max(1, TILE_ENTRIES // len(ids))
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for lo in range(0, len(q), step):
+            seen = np.searchsorted(since, at[lo:lo + step])
+            if (most := seen[-1]) == 0:
+                continue
+            dist = 1.0 - q[lo:lo + step] @ c[:most].T
+            dist[np.arange(most) >= seen[:, None]] = np.inf
+            rows, cols = _candidates(dist, ids[:most], min(k, most))
+            real = np.isfinite(dist[rows, cols])
+            rows, cols = rows[real], cols[real]
+            found.append((rows + lo, ids[cols], dist[rows, cols]))
+        qi, ci, di = (np.concatenate(part) for part in zip(*found, strict=True))
+        return pa.table([left.column("_qk").take(pa.array(qi)), pa.array(ci), pa.array(di)], schema=out_schema)
+
+    return score
+
+
+def knn_join_as_of(
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int = DEFAULT_K,
+    *,
+    dim: int,
+    at: str = "at",
+    since: str = "since",
+    query_key: str = "request_id",
+    corpus_key: str = "id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Like :func:`knn_join` over a corpus that grows: a corpus row counts only for queries whose time ``at`` is later
+    than its time ``since``.  Rows without a time take no part.
+
+    Both sides are hashed into blocks, so a busy hour never gathers in one task; inside a block pair both are put in order of time."""
+    micros = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
+    q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"), micros(at).alias("_at"))
+    c = corpus.select(F.col(corpus_key).cast("long").alias("_ck"), F.col(vector).alias("_v"), micros(since).alias("_since"))
+    key_type = queries.schema[query_key].dataType.simpleString()
+    bq, bc = _block_counts(max(1, q.count()), max(1, c.count()), dim, queries.sparkSession.sparkContext.defaultParallelism)
+    q = q.where(is_usable("_v", dim) & F.col("_at").isNotNull()).withColumn("_qb", _block_of("_qk", bq)).withColumn(
+        "_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
+    c = c.where(is_usable("_v", dim) & F.col("_since").isNotNull()).withColumn("_cb", _block_of("_ck", bc)).withColumn(
+        "_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
+    out_schema = pa.schema([("_qk", pa.string() if key_type == "string" else pa.int64()), ("_ck", pa.int64()), ("_d", pa.float64())])
+    scored = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInArrow(
+        _score_as_of(dim, k, out_schema), f"_qk {key_type}, _ck bigint, _d double")
+    return rank_candidates(scored, k, query_key=query_key, neighbour_key=corpus_key)
+
+
 def _pair_blocks(dim: int, threshold: float, out_schema: pa.Schema):
     def pairs(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
@@ -338,11 +403,11 @@ def pairs_within(
 ) -> DataFrame:
     """Every unordered pair of distinct keys whose vectors lie within cosine ``threshold``.
 
-    The vectors are hashed into blocks and every block pair ``(i, j)`` with ``i <= j`` is scored
-    once, so each pair of rows is compared exactly once and no key pairs with itself.  Returns
+    Only block pairs that may hold such a pair are scored, each once (see :func:`self_block_pairs`), and no key pairs
+    with itself.  Returns
     ``(id_a, id_b, distance)`` with ``id_a < id_b``.  Keys must be unique.
     """
-    left, right = _self_block_pairs(vectors, dim=dim, key=key, vector=vector)
+    left, right = self_block_pairs(vectors, threshold, dim=dim, key=key, vector=vector)
     if left is None:
         return vectors.sparkSession.createDataFrame([], "id_a bigint, id_b bigint, distance double")
     out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64()), ("distance", pa.float64())])
@@ -353,24 +418,87 @@ def pairs_within(
     )
 
 
-def _self_block_pairs(vectors: DataFrame, *, dim: int, key: str, vector: str):
-    """Both sides of a self join by block pairs ``(i, j)`` with ``i <= j``: a row of block ``b`` is
-    copied to the pairs ``(b, j >= b)`` on the left and ``(i <= b, b)`` on the right, so each pair
-    of rows meets in exactly one group.  ``(None, None)`` when there are fewer than two rows."""
-    v = vectors.select(F.col(key).cast("long").alias("_ck"), F.col(vector).alias("_v")).where(is_usable("_v", dim))
-    spark = vectors.sparkSession
+def self_block_pairs(vectors: DataFrame, threshold: float, *, dim: int, key: str = "id", vector: str = "embedding",
+                     carried: tuple[str, ...] = ()) -> tuple[DataFrame | None, DataFrame | None]:
+    """Both sides of a self join by block pairs ``(_i, _j)`` with ``_i <= _j``, in which every two rows within ``threshold``
+    meet exactly once.  ``(None, None)`` for an empty table.
+
+    A block holds the vectors that are nearest to one of a few *reference* vectors.  The plane between two references
+    separates their blocks, so a vector that is further from it than the threshold has no partner beyond and isn't sent there.
+    Block pairs that no vector is sent to are never compared.  The references are a sample, which sets the cost but not the result."""
+    v = vectors.select(F.col(key).cast("long").alias("_ck"), F.col(vector).alias("_v"), *carried).where(is_usable("_v", dim))
     n = v.count()
-    if n < 2:
+    if n == 0:
         return None, None
-    parallelism = spark.sparkContext.defaultParallelism
-    blocks = max(_blocks(n, dim), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n // 64)))
-    b = _block_of("_ck", blocks)
-    # Each side gets its own column aliases: the optimizer must not mix up the two uses of ``v``.
-    left = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_i"))
-    left = left.select("_ck", "_v", "_i", F.explode(F.sequence(F.col("_i"), F.lit(blocks - 1))).alias("_j"))
-    right = v.select(F.col("_ck").alias("_ck"), F.col("_v").alias("_v"), b.alias("_j"))
-    right = right.select("_ck", "_v", F.explode(F.sequence(F.lit(0), F.col("_j"))).alias("_i"), "_j")
-    return left, right
+    # A number of vectors that the session sends to every task: 512 bytes each with 64 dimensions.
+    sample = v.orderBy(F.xxhash64("_ck")).limit(max(1, min(MAX_REFERENCES, n // REFERENCE_ROWS))).select("_v").collect()
+    references = _unit_rows(np.array([r["_v"] for r in sample], np.float64))
+    apart = np.sqrt(np.maximum(2.0 - 2.0 * references @ references.T, 0.0))
+    # Sine of the angle of the threshold; from a right angle on, nothing is ruled out.
+    width = math.sqrt(1.0 - (1.0 - threshold) ** 2) if threshold < 1 else math.inf
+
+    @F.arrow_udf("array<int>")
+    def reach(column: pa.Array) -> pa.Array:
+        dots = _unit_rows(_matrix(column, dim)) @ references.T
+        home = dots.argmax(axis=1)
+        rows = np.arange(len(home))
+        near = dots[rows, home][:, None] - dots <= width * apart[home] + 1e-9
+        near[rows, home] = False
+        # The own block comes first.
+        return pa.array([[h, *np.flatnonzero(r)] for h, r in zip(home.tolist(), near, strict=True)], pa.list_(pa.int32()))
+
+    placed = v.withColumn("_reach", reach("_v"))
+    sizes = dict(placed.groupBy(F.col("_reach")[0].alias("home")).agg(F.count("*").alias("n")).collect())
+    splits = [math.ceil(sizes.get(i, 0) / max(1, BLOCK_BYTES // (8 * dim))) or 1 for i in range(len(references))]
+    first = F.array(*(F.lit(int(x)) for x in np.cumsum([0, *splits])))
+    home = F.col("_reach")[0]
+    block = (F.get(first, home) + F.pmod(F.xxhash64("_ck"), (F.get(first, home + 1) - F.get(first, home)).cast("long"))).cast("int")
+    others = F.flatten(F.transform("_reach", lambda i: F.sequence(F.get(first, i), F.get(first, i + 1) - 1)))
+    placed = placed.select("_ck", "_v", *carried, block.alias("_own"), others.alias("_others"))
+    # Each side gets its own column aliases: the optimizer must not mix up the two uses of a table.
+    names = ["_ck", "_v", *carried]
+    sides = [placed.select(*(F.col(c).alias(c) for c in names), F.col("_own").alias(mine), F.explode("_others").alias(other))
+             for mine, other in (("_i", "_j"), ("_j", "_i"))]
+    return tuple(side.where("_i <= _j").select(*names, "_i", "_j") for side in sides)
+
+
+def _minima_blocks(dim: int, threshold: float, values: tuple[str, ...], out_schema: pa.Schema):
+    none = np.iinfo(np.int64).max
+
+    def minima(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return out_schema.empty_table()
+        a, b = (_unit_rows(_matrix(side.column("_v"), dim)) for side in (left, right))
+        of_a, of_b = (np.array([side.column(c).to_numpy() for c in values]) for side in (left, right))
+        for_a, for_b = np.full(of_a.shape, none), np.full(of_b.shape, none)
+        step = max(1, TILE_ENTRIES // len(b))
+        for lo in range(0, len(a), step):
+            rows, cols = np.nonzero(1.0 - a[lo:lo + step] @ b.T <= threshold)
+            for i in range(len(values)):
+                np.minimum.at(for_a[i], rows + lo, of_b[i][cols])
+                np.minimum.at(for_b[i], cols, of_a[i][rows + lo])
+        keys = np.concatenate([left.column("_ck").to_numpy(), right.column("_ck").to_numpy()])
+        found = np.hstack([for_a, for_b])
+        some = (found < none).any(axis=0)
+        return pa.table([pa.array(keys[some]), *(pa.array(f[some]) for f in found)], schema=out_schema)
+
+    return minima
+
+
+def minima_within(vectors: DataFrame, values: tuple[str, ...], threshold: float, *, dim: int, key: str = "id",
+                  vector: str = "embedding") -> DataFrame:
+    """For each key, the least of every column in ``values`` (numbers below 2^63 - 1) among the vectors within cosine ``threshold``, itself
+    included; null where none of them has a number.  Pairs are never written out, so crowds of near vectors stay cheap.  Keys must be unique."""
+    none = F.lit((1 << 63) - 1)
+    filled = vectors.select(key, vector, *(F.coalesce(F.col(c).cast("long"), none).alias(c) for c in values))
+    schema = f"{key} bigint, " + ", ".join(f"{c} bigint" for c in values)
+    left, right = self_block_pairs(filled, threshold, dim=dim, key=key, vector=vector, carried=values)
+    if left is None:
+        return vectors.sparkSession.createDataFrame([], schema)
+    out_schema = pa.schema([(c, pa.int64()) for c in (key, *values)])
+    found = left.groupBy("_i", "_j").cogroup(right.groupBy("_i", "_j")).applyInArrow(
+        _minima_blocks(dim, threshold, values, out_schema), schema)
+    return found.groupBy(key).agg(*(F.nullif(F.min(c), none).alias(c) for c in values))
 
 
 def _merge_links(label: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -433,7 +561,7 @@ def links_within(
     edges instead of n²/2.  Every close pair lies in exactly one block pair, whose forest connects
     it, so the union of the forests has the same components.
     """
-    left, right = _self_block_pairs(vectors, dim=dim, key=key, vector=vector)
+    left, right = self_block_pairs(vectors, threshold, dim=dim, key=key, vector=vector)
     if left is None:
         return vectors.sparkSession.createDataFrame([], "id_a bigint, id_b bigint")
     out_schema = pa.schema([("id_a", pa.int64()), ("id_b", pa.int64())])

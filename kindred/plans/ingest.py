@@ -170,12 +170,12 @@ def run_ingest_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feedback
 
 
-def parse_feedback(feedback_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_feedback(feedback_log: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
     """Parse every feedback row: ``(votes, rejected)``.
 
     ``votes``: ``request_id, sent_at, received_at, helpful, title, description`` for bodies that are
     JSON objects.  ``helpful`` is true when absent, false for JSON false, null, numeric zero, '',
-    [] and {}, true otherwise.  Title and description are NULL when absent or null.
+    [] and {}, true otherwise.  Title and description are NULL when absent or null.  Columns named in ``kept`` follow.
     ``rejected``: the other rows with their raw body.
     """
     parsed = feedback_log.withColumn("_v", J.parse_body("body"))
@@ -188,6 +188,7 @@ def parse_feedback(feedback_log: DataFrame) -> tuple[DataFrame, DataFrame]:
         J.truthy_member(F.col("_v"), "helpful", absent=True).alias("helpful"),
         J.member_text(F.col("_v"), "title", none, "body").alias("title"),
         J.member_text(F.col("_v"), "description", none, "body").alias("description"),
+        *kept,
     )
     rejected = parsed.where(~ok).select("request_id", "sent_at", "received_at", "body")
     return votes, rejected

@@ -11,16 +11,26 @@ hashed embedding with weights frozen from the ticket contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred import schemas
-from kindred.config import DEFAULT_K, HASHED_DIM, HASHED_MODEL_NAME, IDF_MODEL_NAME, MODEL_A, STORED_DIM, new_workspace
-from kindred.functions.text import lead_sentences, query_text
+from kindred.config import (
+    DEFAULT_K,
+    HASHED_DIM,
+    HASHED_MODEL_NAME,
+    IDF_MODEL_NAME,
+    MODEL_A,
+    RANK_DECIMALS,
+    STORED_DIM,
+    new_workspace,
+)
+from kindred.functions.text import lead_sentences, query_text, strip_html
 from kindred.functions.vectors import hashed_embedding
+from kindred.operators.answers import answers_by_question
 from kindred.operators.knn import knn_join
 from kindred.operators.skew import salted_join
-from kindred.operators.versions import one_per_key
+from kindred.operators.versions import current_questions, distinct_answers, one_per_key
 from kindred.plans.corpus import build_default_corpus, usable_vectors
 from kindred.plans.ingest import parse_feedback, parse_search_requests
 from kindred.plans.prepare import prepare_tickets
@@ -64,6 +74,28 @@ WHERE ranked.rank <= 5
 """
 
 
+# Expected-result SQL: the five nearest solved tickets of every open one.
+SUGGESTED_ANSWERS_SQL = """
+WITH q AS (
+  SELECT * FROM questions QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) = 1
+), v AS (
+  SELECT DISTINCT id, embedding::DOUBLE[] AS e FROM ticket_vectors
+  WHERE model = 'embed-a' AND len(embedding) = 64
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
+), t AS (
+  SELECT q.id, q.title, e, nullif(regexp_replace(a.body, '<[^>]+>', '', 'g'), '') AS answer
+  FROM q JOIN v USING (id) LEFT JOIN (SELECT DISTINCT id, body FROM answers) a ON q.accepted_answer_id = a.id
+), scored AS (
+  SELECT o.id, s.id AS solved_id, s.title AS solved_title, s.answer, round(greatest(
+    1 - list_dot_product(o.e, s.e) / (sqrt(list_dot_product(o.e, o.e)) * sqrt(list_dot_product(s.e, s.e))), 0), 9) AS distance
+  FROM t o, t s WHERE o.answer IS NULL AND s.answer IS NOT NULL
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance, solved_id) AS INTEGER) AS rank, solved_id, solved_title, answer, distance
+FROM scored QUALIFY rank <= 5
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Building blocks
 
@@ -154,6 +186,23 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
     return shared.select(*schemas.MATCH_COLUMNS)
 
 
+def suggest_answers(questions: DataFrame, answers: DataFrame, vectors: DataFrame, k: int = DEFAULT_K, dim: int = STORED_DIM) -> DataFrame:
+    """For every open ticket, the ``k`` nearest solved ones and their answers: ``id, rank, solved_id, solved_title, answer,
+    distance``.
+
+    ``vectors`` has ``id, embedding``; tickets without one take no part.  A ticket is solved if its accepted answer
+    has any text.  Copies of an open ticket are scored once, and text is attached to the matches alone."""
+    current = current_questions(questions, "title", "accepted_answer_id")
+    answered = answers_by_question(current, distinct_answers(answers.select("id", "body"))).select("id", strip_html("body").alias("answer"))
+    solved = answered.where("answer != ''")
+    vectors = vectors.join(current.select("id"), "id", "left_semi")
+    near = knn_join(vectors.join(solved.select("id"), "id", "left_anti"), vectors.join(solved.select("id"), "id", "left_semi"), k,
+                    dim=dim, query_key="id", neighbour_key="solved_id", share_identical_queries=True)
+    text = current.join(solved, "id").select(F.col("id").alias("solved_id"), F.col("title").alias("solved_title"), "answer")
+    return near.join(text, "solved_id").select(
+        "id", "rank", "solved_id", "solved_title", "answer", F.round("distance", RANK_DECIMALS).alias("distance"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -185,6 +234,11 @@ def run_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
                     row_counts=(raw_requests.count(), raw_vectors.count()))
 
 
+def run_suggest_answers_for_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog: the nearest solved tickets and their answers for every ticket without a solution."""
+    return suggest_answers(tables.questions(spark, data_dir), tables.answers(spark, data_dir), usable_vectors(tables.ticket_vectors(spark, data_dir)))
+
+
 def run_project_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours of every request vector with the ticket text attached."""
     tickets = prepare_tickets(tables.questions(spark, data_dir), tables.answers(spark, data_dir))
@@ -290,6 +344,11 @@ def run_export_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rows(spark.read.schema(schemas.MATCHES).json(location))
 
 
+def plain_number(column: str) -> Column:
+    """A number in decimal digits, without an exponent and without zeros at its end."""
+    return F.regexp_replace(F.format_string("%.20f", F.col(column)), r"\.?0+$", "")
+
+
 def display_rows(matches: DataFrame) -> DataFrame:
     """Five display columns per match; 'N/A' only for NULL or empty text and a NULL distance."""
     def shown(c: str):
@@ -302,7 +361,7 @@ def display_rows(matches: DataFrame) -> DataFrame:
         shown("title").alias("title"),
         shown("clean_question_body").alias("question"),
         shown("clean_answer_body").alias("answer"),
-        F.coalesce(F.col("distance").cast("string"), F.lit("N/A")).alias("distance_text"),
+        F.when(F.col("distance").isNull(), F.lit("N/A")).otherwise(plain_number("distance")).alias("distance_text"),
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred import schemas
+from kindred.config import new_workspace
 from kindred.sources.tables import SchemaMismatch, check_schema
 
 EMBEDDER_FOLDER = "_embedder"
@@ -57,37 +58,54 @@ def _qualified(spark: SparkSession, location: str) -> str:
     return str(fs.makeQualified(path).toString()).rstrip("/") + "/"
 
 
-def _read_folders(df: DataFrame) -> list[str]:
-    """The files and folders that a plan names as its input, not the files inside them."""
-    leaves, found = df._jdf.queryExecution().analyzed().collectLeaves(), []
-    for i in range(leaves.size()):
-        leaf = leaves.apply(i)
-        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            roots = leaf.relation().location().rootPaths()
-            found += [roots.apply(k).toString() for k in range(roots.size())]
-    return found
-
-
-def assert_not_reading(df: DataFrame, location: str) -> None:
-    """Raise :class:`UnsafeWrite` when ``location`` holds any file that ``df`` reads.
+def _read_folders(df: DataFrame) -> tuple[list[str], bool]:
+    """The files and folders that a plan names as its input, subqueries included (not the files inside them), and whether
+    these are all: an RDD or a foreign source doesn't tell what it reads."""
+    plan = df._jdf.queryExecution().analyzed()
+    nested = plan.subqueriesAll()
+    found, all_named = [], True
+    for each in [plan, *(nested.apply(i) for i in range(nested.size()))]:
+        leaves = each.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            kind = leaf.getClass().getSimpleName()
+            if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                roots = leaf.relation().location().rootPaths()
+                found += [roots.apply(k).toString() for k in range(roots.size())]
+            elif kind not in ("LocalRelation", "OneRowRelation", "OneRowRelation$", "Range", "CTERelationRef"):
+                all_named = False
+    return found, all_named
+
+
+def assert_not_reading(df: DataFrame, location: str) -> bool:
+    """Raise :class:`UnsafeWrite` when ``location`` holds any file that ``df`` is known to read; returns whether all that it
+    reads is known.
 
     An existing folder inside one that ``df`` reads counts as read, too."""
     spark = df.sparkSession
     target = _qualified(spark, location)
-    for source in _read_folders(df):
+    sources, all_named = _read_folders(df)
+    for source in sources:
         read = _qualified(spark, source)
         if read.startswith(target) or target.startswith(read) and path_exists(spark, location):
             raise UnsafeWrite(f"refusing to overwrite {location}: the data being written reads {source}")
+    return all_named
 
 
 def replace_table(df: DataFrame, location: str) -> DataFrame:
     """Store ``df`` as Parquet at ``location``, replacing earlier content, and return the stored rows.
 
-    Fails before writing, leaving the target untouched, when the target holds an input file of ``df``.
+    Fails before writing, leaving the target untouched, when the target holds an input file of ``df``.  Where it can't be known
+    what ``df`` reads, its rows are first stored elsewhere, so earlier content is only replaced once they are complete.
     """
-    assert_not_reading(df, location)
-    df.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    spark = df.sparkSession
+    if not assert_not_reading(df, location) and path_exists(spark, location):
+        staged = new_workspace(spark, "staged-table")
+        df.write.parquet(staged)
+        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(location)
+        drop_table(spark, staged)
+    else:
+        df.write.mode("overwrite").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def drop_table(spark: SparkSession, location: str) -> bool:
