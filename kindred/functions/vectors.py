@@ -139,3 +139,30 @@ _weighted_dense = _weighted_dense.asNondeterministic()
 def weighted_hashed_embedding(codes: Column, weights: Column) -> Column:
     """Dense vector from parallel arrays of token codes and per-token weights (for IDF weighting)."""
     return _weighted_dense(codes, weights)
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _packed(vectors: pa.Array) -> pa.Array:
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    at = np.flatnonzero(flat)
+    ends = np.cumsum(lengths)
+    row = np.searchsorted(ends, at, side="right")
+    pairs = np.column_stack([at - (ends - lengths)[row], flat[at]]).ravel()
+    offsets = np.concatenate([[0], np.cumsum(2 * np.bincount(row, minlength=len(lengths)))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs))
+
+
+def pack_sparse(vec: Column | str) -> Column:
+    """The entries that are not zero, each as its place and its value.  A hashed text of fifty tokens shrinks from 1,024 numbers
+    to a hundred."""
+    return _packed(_col(vec))
+
+
+def unpack_sparse(packed: pa.Array, dim: int) -> np.ndarray:
+    """The vectors behind :func:`pack_sparse` as the rows of a matrix."""
+    lengths = pc.list_value_length(packed).to_numpy(zero_copy_only=False)
+    pairs = packed.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)
+    dense = np.zeros((len(packed), dim))
+    dense[np.repeat(np.arange(len(packed)), lengths // 2), pairs[:, 0].astype(np.int64)] = pairs[:, 1]
+    return dense

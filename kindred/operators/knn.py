@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.config import DEFAULT_K, RANK_DECIMALS
-from kindred.functions.vectors import is_usable
+from kindred.functions.vectors import as_double, is_usable, pack_sparse, unpack_sparse
 from kindred.operators.skew import salted_join
 
 # Memory budget of one block of vectors inside a task (bytes, as float64).
@@ -45,8 +45,10 @@ MAX_REFERENCES, REFERENCE_ROWS = 1024, 256
 ROUNDING_BAND = 2e-9
 
 
-def _matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
+def _matrix(col: pa.ChunkedArray | pa.Array, dim: int, sparse: bool = False) -> np.ndarray:
     arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+    if sparse:
+        return unpack_sparse(arr, dim)
     flat = np.asarray(arr.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
     return flat.reshape(len(arr), dim)
 
@@ -126,12 +128,12 @@ def _distinct_vectors(c: np.ndarray, cids: np.ndarray, k: int) -> tuple[np.ndarr
     return uniq, cids[keep], inverse[keep]
 
 
-def _score_blocks(dim: int, k: int, out_schema: pa.Schema, integer_valued: bool = False):
+def _score_blocks(dim: int, k: int, out_schema: pa.Schema, integer_valued: bool = False, sparse: bool = False):
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return out_schema.empty_table()
-        q = _matrix(left.column("_v"), dim)
-        raw = _matrix(right.column("_v"), dim)
+        q = _matrix(left.column("_v"), dim, sparse)
+        raw = _matrix(right.column("_v"), dim, sparse)
         raw_ids = np.asarray(right.column("_ck").to_numpy(), dtype=np.int64)
         c, member_ids, member_of = _distinct_vectors(raw, raw_ids, k)
         # Each unique vector is represented by its smallest id while candidates are chosen.
@@ -204,6 +206,7 @@ def knn_join(
     integer_valued: bool = False,
     row_counts: tuple[int, int] | None = None,
     share_identical_queries: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """For every usable query vector, its ``k`` nearest usable corpus vectors by cosine distance.
 
@@ -215,12 +218,14 @@ def knn_join(
     counts): they then travel as floats, exactly, at half the bytes.  ``row_counts`` may give
     known (or upper-bound) row counts of both sides instead of counting them.
 
+    ``sparse`` declares that most entries are zero: only the others travel, and each task fills them in again.
+
     With ``share_identical_queries`` each distinct query vector is scored once (under its smallest
     key) and its neighbours are copied to every query with that vector, through salted joins, so
     a vector shared by a third of the queries costs one query's work and no single task.
     """
     out_key = neighbour_key or corpus_key
-    wire = "array<float>" if integer_valued else None
+    wire = "array<float>" if integer_valued and not sparse else None
     q = queries.select(F.col(query_key).alias("_qk"), F.col(query_vector).alias("_v"))
     c = corpus.select(F.col(corpus_key).cast("long").alias("_ck"), F.col(corpus_vector).alias("_v"))
     spark = queries.sparkSession
@@ -239,24 +244,26 @@ def knn_join(
 
     if share_identical_queries:
         return _share_identical(q, c, k, dim=dim, query_key=query_key, qk_type=qk_type.simpleString(),
-                                out_key=out_key, integer_valued=integer_valued, row_counts=(n_q, n_c))
+                                out_key=out_key, integer_valued=integer_valued, row_counts=(n_q, n_c), sparse=sparse)
+    if sparse:
+        q, c = (side.withColumn("_v", pack_sparse(as_double("_v"))) for side in (q, c))
 
     # Block ids are ints on both sides: the two sides of a cogroup must hash equal keys alike.
     q_rep = q.withColumn("_qb", _block_of("_qk", bq)).withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
     c_rep = c.withColumn("_cb", _block_of("_ck", bc)).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
     return rank_block_pairs(q_rep, c_rep, ["_qb", "_cb"], k, dim=dim, query_key=query_key,
                             query_key_type=qk_type.simpleString(), neighbour_key=out_key,
-                            integer_valued=integer_valued)
+                            integer_valued=integer_valued, sparse=sparse)
 
 
 def _share_identical(q: DataFrame, c: DataFrame, k: int, *, dim: int, query_key: str, qk_type: str, out_key: str,
-                     integer_valued: bool, row_counts: tuple[int, int]) -> DataFrame:
+                     integer_valued: bool, row_counts: tuple[int, int], sparse: bool) -> DataFrame:
     # One representative key per distinct vector; arrays are valid grouping and join keys.
     reps = q.groupBy("_v").agg(F.min("_qk").alias("_rep"))
     members = salted_join(q, reps, ["_v"], spread_by=["_qk"]).select("_qk", "_rep")
     found = knn_join(reps.select(F.col("_rep").alias("_qk"), "_v"), c.select(F.col("_ck").alias("_ck"), "_v"), k,
                      dim=dim, query_key="_qk", corpus_key="_ck", query_vector="_v", corpus_vector="_v",
-                     neighbour_key="_nk", integer_valued=integer_valued, row_counts=row_counts)
+                     neighbour_key="_nk", integer_valued=integer_valued, row_counts=row_counts, sparse=sparse)
     found = found.select(F.col("_qk").alias("_rep"), "rank", "_nk", "distance")
     out = salted_join(members, found, ["_rep"], spread_by=["_qk"])
     return out.select(F.col("_qk").alias(query_key), "rank", F.col("_nk").alias(out_key), "distance")
@@ -273,6 +280,7 @@ def rank_block_pairs(
     query_key_type: str,
     neighbour_key: str,
     integer_valued: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Score query rows ``(_qk, _v, group...)`` against corpus rows ``(_ck, _v, group...)`` that share
     the same group key, and keep each query's ``k`` best over all its groups.
@@ -286,7 +294,7 @@ def rank_block_pairs(
     scored = (
         q_keyed.select("_qk", "_v", *group_cols).groupBy(*group_cols)
         .cogroup(c_keyed.select("_ck", "_v", *group_cols).groupBy(*group_cols))
-        .applyInArrow(_score_blocks(dim, k, out_schema, integer_valued), spark_schema)
+        .applyInArrow(_score_blocks(dim, k, out_schema, integer_valued, sparse), spark_schema)
     )
     return rank_candidates(scored, k, query_key=query_key, neighbour_key=neighbour_key)
 
@@ -352,16 +360,22 @@ def knn_join_as_of(
     micros = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
     q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"), micros(at).alias("_at"))
     c = corpus.select(F.col(corpus_key).cast("long").alias("_ck"), F.col(vector).alias("_v"), micros(since).alias("_since"))
-    key_type = queries.schema[query_key].dataType.simpleString()
     bq, bc = _block_counts(max(1, q.count()), max(1, c.count()), dim, queries.sparkSession.sparkContext.defaultParallelism)
-    q = q.where(is_usable("_v", dim) & F.col("_at").isNotNull()).withColumn("_qb", _block_of("_qk", bq)).withColumn(
-        "_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
-    c = c.where(is_usable("_v", dim) & F.col("_since").isNotNull()).withColumn("_cb", _block_of("_ck", bc)).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
+    q = q.withColumn("_qb", _block_of("_qk", bq)).withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
+    c = c.withColumn("_cb", _block_of("_ck", bc)).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
+    return rank_block_pairs_as_of(q, c, ["_qb", "_cb"], k, dim=dim, query_key=query_key, neighbour_key=corpus_key)
+
+
+def rank_block_pairs_as_of(q_keyed: DataFrame, c_keyed: DataFrame, group_cols: list[str], k: int, *, dim: int, query_key: str,
+                           neighbour_key: str) -> DataFrame:
+    """Like :func:`rank_block_pairs`, with times ``_at`` and ``_since`` in microseconds: a corpus row counts for later queries only."""
+    key_type = q_keyed.schema["_qk"].dataType.simpleString()
     out_schema = pa.schema([("_qk", pa.string() if key_type == "string" else pa.int64()), ("_ck", pa.int64()), ("_d", pa.float64())])
-    scored = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInArrow(
+    q = q_keyed.where(is_usable("_v", dim) & F.col("_at").isNotNull()).select("_qk", "_v", "_at", *group_cols)
+    c = c_keyed.where(is_usable("_v", dim) & F.col("_since").isNotNull()).select("_ck", "_v", "_since", *group_cols)
+    scored = q.groupBy(*group_cols).cogroup(c.groupBy(*group_cols)).applyInArrow(
         _score_as_of(dim, k, out_schema), f"_qk {key_type}, _ck bigint, _d double")
-    return rank_candidates(scored, k, query_key=query_key, neighbour_key=corpus_key)
+    return rank_candidates(scored, k, query_key=query_key, neighbour_key=neighbour_key)
 
 
 def _pair_blocks(dim: int, threshold: float, out_schema: pa.Schema):

@@ -146,19 +146,6 @@ def parse_search_requests(search_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split parsed requests into ``(valid, rejected)`` as the entry form requires: both title and
-    description need at least one character (white space counts).  Rejected rows get a
-    ``reason``: 'empty_title' or 'empty_description'."""
-    ok = F.coalesce((F.length("title") > 0) & (F.length("description") > 0), F.lit(False))
-    valid = requests.where(ok)
-    rejected = requests.where(~ok).withColumn(
-        "reason",
-        F.when(F.coalesce(F.length("title"), F.lit(0)) == 0, F.lit("empty_title")).otherwise(F.lit("empty_description")),
-    )
-    return valid, rejected
-
-
 def run_ingest_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the search log into typed requests; store the rejected bodies in a quarantine table."""
     accepted, rejected = parse_search_requests(tables.search_log(spark, data_dir))
@@ -194,6 +181,21 @@ def parse_feedback(feedback_log: DataFrame, *kept: str) -> tuple[DataFrame, Data
     return votes, rejected
 
 
+def judge_feedback(feedback_log: DataFrame) -> DataFrame:
+    """Every feedback row with its ``outcome``: ``not_json``, ``helpful``, ``empty_title``, ``empty_description`` or ``addable``.
+
+    The same rules as :func:`parse_feedback`, in one pass over the log; ``title`` and ``description`` follow, and the raw ``body``."""
+    none = F.lit(None).cast("string")
+    text = lambda name: F.when(F.col("_ok"), J.member_text(F.col("_v"), name, none, "body"))
+    parsed = feedback_log.withColumn("_v", J.parse_body("body")).withColumn("_ok", J.is_object(F.col("_v")))
+    parsed = parsed.withColumns({"title": text("title"), "description": text("description")})
+    empty = lambda name: F.coalesce(F.length(name), F.lit(0)) == 0
+    outcome = (
+        F.when(~F.col("_ok"), "not_json").when(J.truthy_member(F.col("_v"), "helpful", absent=True), "helpful")
+        .when(empty("title"), "empty_title").when(empty("description"), "empty_description").otherwise("addable"))
+    return parsed.select("request_id", "sent_at", "received_at", "title", "description", "body", outcome.alias("outcome"))
+
+
 def run_ingest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feedback log into typed votes; store the rejected bodies in a quarantine table."""
     votes, rejected = parse_feedback(tables.feedback_log(spark, data_dir))

@@ -167,7 +167,7 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
 
     Requests repeat (a trending issue arrives again and again with the same text), so each
     distinct text is embedded and scored once under its smallest request id, and its matches are
-    copied to every request with that text through salted joins."""
+    copied to every request with that text through salted joins.  Ticket text joins last."""
     accepted, _ = parse_search_requests(search_log)
     text = query_text("title", "description")
     if summarise:
@@ -180,10 +180,10 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
         queries = embed_with_idf(distinct.select(F.col("_rep").alias("request_id"), "_text"), weights, "_text",
                                  key="request_id")
     vectors = corpus.where(F.col("embedding").isNotNull()).select("id", "embedding")
-    found = search(queries, vectors, corpus, dim=HASHED_DIM, k=k, integer_valued=weights is None)
+    found = knn_join(queries, vectors, k, dim=HASHED_DIM, integer_valued=weights is None, sparse=True)
     members = salted_join(texts, distinct, ["_text"], spread_by=["request_id"]).select("request_id", "_rep")
     shared = salted_join(members, found.withColumnRenamed("request_id", "_rep"), ["_rep"], spread_by=["request_id"])
-    return shared.select(*schemas.MATCH_COLUMNS)
+    return attach_ticket_text(shared.drop("_rep"), corpus)
 
 
 def suggest_answers(questions: DataFrame, answers: DataFrame, vectors: DataFrame, k: int = DEFAULT_K, dim: int = STORED_DIM) -> DataFrame:

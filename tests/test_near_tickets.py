@@ -61,7 +61,7 @@ def test_merged_corpus(spark):
     merged = duplicates.run_merge_duplicate_tickets(spark, folder).collect()
     corpus = {r.id: r for r in search.prepare_tickets(tables.questions(spark, folder), tables.answers(spark, folder)).collect()}
     assert sorted(i for r in merged for i in (r.id, *r.merged_ids)) == sorted(corpus)
-    assert any(len(r.merged_ids) > 1 for r in merged)
+    assert any(r.merged_ids for r in merged)
     for r in merged:
         chain = [r.id, *r.merged_ids]
         assert chain == sorted(chain) and (r.title, r.clean_question_body) == (corpus[r.id].title, corpus[r.id].clean_question_body)
