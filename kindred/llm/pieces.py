@@ -59,8 +59,8 @@ class Vocabulary:
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
         self.byte_cost = float(np.log(3.0 + len(model)))
-        self.words: dict[str, tuple[bytes, float, float]] = {}
-        self.older: dict[str, tuple[bytes, float, float]] = {}
+        self.words: dict[str, tuple[bytes, float, float, bool]] = {}
+        self.older: dict[str, tuple[bytes, float, float, bool]] = {}
 
     def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
         """Cost and ids of a character in bytes."""
@@ -103,8 +103,9 @@ class Vocabulary:
             found.append((total, tuple(ids)))
         return found
 
-    def word(self, word: str) -> tuple[bytes, float, float]:
-        """Ids and cost of a word's best segmentation, and how much more the second best costs; remembered.
+    def word(self, word: str) -> tuple[bytes, float, float, bool]:
+        """Ids and cost of a word's best segmentation, how much more the second best costs, and whether the ids decode to the
+        very word; remembered.
 
         The second best leaves the best path where the forward scores of two edges are closest, so the
         forward pass alone tells what it costs."""
@@ -138,15 +139,16 @@ class Vocabulary:
                 extra = min(extra, seconds[end] - costs[end])
                 end, piece = back[end]
                 ids.extend(reversed(piece) if isinstance(piece, tuple) else (piece,))
-            entry = (np.array(ids[::-1], np.int32).tobytes(), costs[-1], extra)
+            ids.reverse()
+            entry = (np.array(ids, np.int32).tobytes(), costs[-1], extra, b"".join([self.raw[i] for i in ids]) == word.encode())
         if len(self.words) >= REMEMBERED:
             self.older, self.words = self.words, {}
         self.words[word] = entry
         return entry
 
-    def encode(self, text: str, n: int) -> tuple[np.ndarray, list[float], list[list[dict]]]:
-        """The ids of a text's best segmentation, the scores of the ``n`` best, and how each of the others differs
-        from the best: the words, by number, that are cut in another way."""
+    def encode(self, text: str, n: int) -> tuple[np.ndarray, list[float], list[list[dict]], bool]:
+        """The ids of a text's best segmentation, the scores of the ``n`` best, how each of the others differs from the best
+        (the words, by number, that are cut in another way), and whether the ids decode to the very text."""
         get, add = self.words.get, self.word
         texts = WORD.findall(" " + text) if text else []
         words = [get(w) or add(w) for w in texts]
@@ -168,12 +170,13 @@ class Vocabulary:
             if last + 1 < len(single):
                 heappush(waiting, (cost + single[last + 1][0], (*chosen, last + 1)))
                 heappush(waiting, (cost + single[last + 1][0] - single[last][0], (*chosen[:-1], last + 1)))
-        return ids, scores, changes
+        exact = all([w[3] for w in words]) and sum(map(len, texts)) == len(text) + bool(text)
+        return ids, scores, changes, exact
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a segmentation."""
+    def decode(self, ids: list[int]) -> str:
+        """The text of a segmentation; bytes that make no character become replacement characters."""
         raw = self.raw
-        return b"".join([raw[i] for i in ids.tolist()])[1:].decode()
+        return b"".join([raw[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -194,11 +197,11 @@ def encode(text: Column, tokenizer_dir: str, n: int = BEST) -> Column:
         model, ids, scores, changes, exact = vocabulary(path), [], [], [], []
         for value in column:
             text = value.as_py() or ""
-            own, best, other = model.encode(text, n)
+            own, best, other, same = model.encode(text, n)
             ids.append(own)
             scores.append(best)
             changes.append(other)
-            exact.append(model.decode(own) == text)
+            exact.append(same)
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids])), pa.array(scores, pa.list_(pa.float64())),
@@ -207,6 +210,19 @@ def encode(text: Column, tokenizer_dir: str, n: int = BEST) -> Column:
     return encoded.asNondeterministic()(text)
 
 
+def decode(ids: Column, tokenizer_dir: str) -> Column:
+    """The texts that lists of ``ids`` stand for.  No ids give an empty text, null gives null; so does a list with a null or an unknown id."""
+    path = os.path.join(tokenizer_dir, MODEL)
+
+    @F.arrow_udf("string")
+    def decoded(column: pa.Array) -> pa.Array:
+        model = vocabulary(path)
+        known = lambda own: own is not None and all(i is not None and 0 <= i < len(model.raw) for i in own)
+        return pa.array([model.decode(own) if known(own) else None for own in column.to_pylist()], pa.string())
+
+    return decoded(ids)
+
+
 def run_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of every document, and its next best segmentations."""
     docs = read(spark, data_dir, "documents", "doc_id", "text")

@@ -59,8 +59,22 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def other_strings(text: str, spans: list[tuple[int, int, str]]) -> list[re.Match]:
-    """The long strings of a text that touch none of ``spans``."""
-    return [m for m in STRING.finditer(text) if all(m.end() <= a or b <= m.start() for a, b, _ in spans)]
+    """The long strings of a text that touch none of ``spans``, which come in order of start."""
+    out, at, covered = [], 0, 0
+    for m in STRING.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            covered = max(covered, spans[at][1])
+            at += 1
+        if covered <= m.start():
+            out.append(m)
+    return out
+
+
+def secret_values(text: str) -> list[str]:
+    """The long strings in what the patterns find, without the names that values are assigned to."""
+    values = [m[2] for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
+    values += [m[0] for pattern in (ACCESS_KEY, HEX) for m in pattern.finditer(text)]
+    return [m[0] for value in values for m in STRING.finditer(value)]
 
 
 def train(labelled: DataFrame) -> StringModel | None:
@@ -100,7 +114,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
             strings, secret = [], []
             for text in batch.column("text").to_pylist():
                 spans = pattern_spans(text)
-                values = [m[0] for a, b, _ in spans for m in STRING.finditer(text[a:b])]
+                values = secret_values(text)
                 rest = [m[0] for m in other_strings(text, spans)]
                 strings += values + rest
                 secret += [True] * len(values) + [False] * len(rest)
