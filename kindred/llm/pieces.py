@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from kindred.llm.tables import read, small_batches, whole_text
 
 MODEL = "piece_bpe_32k.model"
+INF = float("inf")
 # Segmentations of each text.
 BEST = 3
 SPACE = "▁"
@@ -112,35 +114,40 @@ class Vocabulary:
         entry = self.older.get(word)
         if entry is None:
             text = word.replace(SPACE, LITERAL).replace(" ", SPACE)
-            size, get, longest = len(text), self.starts.get, self.longest
-            costs, seconds, back = [np.inf] * (size + 1), [np.inf] * (size + 1), [None] * (size + 1)
-            costs[0] = 0.0
+            size, get, edges = len(text), self.starts.get, self.edges
+            costs, seconds = [0.0] + [INF] * size, [INF] * (size + 1)
+            back, into = [0] * (size + 1), [None] * (size + 1)
             for start in range(size):
                 behind = costs[start]
-                if text[start] not in self.edges:
-                    cost, ids = self._spelled(text[start])
-                    steps = [(start + 1, cost, ids)]
+                if text[start] not in edges:
+                    cost, piece = self._spelled(text[start])
+                    ends = ((start + 1, (piece, cost)),)
                 else:
-                    steps = []
-                    for end in range(start + 1, min(size, start + longest) + 1):
-                        piece = get(text[start:end])
-                        if piece is None:
-                            break
+                    ends, end = [], start + 1
+                    # Beyond the longest beginning that the vocabulary knows, there is no piece.
+                    while end <= size and (piece := get(text[start:end])) is not None:
                         if piece:
-                            steps.append((end, piece[1], piece[0]))
-                for end, cost, ids in steps:
+                            ends.append((end, piece))
+                        end += 1
+                for end, (piece, cost) in ends:
                     cost += behind
                     if cost < costs[end]:
-                        costs[end], seconds[end], back[end] = cost, costs[end], (start, ids)
+                        seconds[end] = costs[end]
+                        costs[end], back[end], into[end] = cost, start, piece
                     elif cost < seconds[end]:
                         seconds[end] = cost
-            ids, extra, end = [], np.inf, len(text)
+            ids, extra, end = [], INF, size
             while end:
-                extra = min(extra, seconds[end] - costs[end])
-                end, piece = back[end]
-                ids.extend(reversed(piece) if isinstance(piece, tuple) else (piece,))
+                if seconds[end] - costs[end] < extra:
+                    extra = seconds[end] - costs[end]
+                piece = into[end]
+                if type(piece) is tuple:
+                    ids.extend(reversed(piece))
+                else:
+                    ids.append(piece)
+                end = back[end]
             ids.reverse()
-            entry = (np.array(ids, np.int32).tobytes(), costs[-1], extra, b"".join([self.raw[i] for i in ids]) == word.encode())
+            entry = (array("i", ids).tobytes(), costs[size], extra, b"".join([self.raw[i] for i in ids]) == word.encode())
         if len(self.words) >= REMEMBERED:
             self.older, self.words = self.words, {}
         self.words[word] = entry
