@@ -114,7 +114,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
             strings, secret = [], []
             for text in batch.column("text").to_pylist():
                 spans = pattern_spans(text)
-                values = secret_values(text)
+                values = secret_values(text) if spans else []
                 rest = [m[0] for m in other_strings(text, spans)]
                 strings += values + rest
                 secret += [True] * len(values) + [False] * len(rest)
