@@ -56,11 +56,16 @@ def shard_by_size(records: DataFrame, shards: int) -> DataFrame:
     """``records`` with ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard).
 
     ``records`` holds ``record`` (an id), ``key`` (a whole number of ``KEY_BITS`` bits) and ``size`` (over 0);
-    its other columns are kept.  An empty table stays empty."""
+    its other columns are kept, whatever their names, but for ``shard`` and ``slot``, which are replaced.  An empty
+    table stays empty."""
     spark = records.sparkSession
     total = records.agg(F.sum("size")).first()[0] or 1
     ranges = min(MAX_RANGES, max(RANGES_PER_SHARD * shards, RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    ranged = _ranges(records, splitters(records, total, ranges))
+    # The caller's other columns travel in one of their own, so that none is taken for a column made here.
+    others = [F.col(c) for c in records.columns if c.lower() not in ("record", "key", "size", "shard", "slot")]
+    carried = F.struct(*others) if others else F.lit(None)
+    narrow = records.select("record", "key", "size", carried.alias("others"))
+    ranged = _ranges(narrow, splitters(records, total, ranges))
     loads = ranged.groupBy("range", "part").agg(F.sum("size").alias("load"), F.count("*").alias("rows"))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range and part: a few thousand at most, whatever the size of the table.
@@ -74,10 +79,11 @@ def shard_by_size(records: DataFrame, shards: int) -> DataFrame:
         .withColumn("middle", F.col("size_before") + F.sum("size").over(own.orderBy("key")) - F.sum("size").over(same) / 2)
         .withColumn("shard", F.least(F.floor(F.col("middle") * shards / total), F.lit(shards - 1)).cast("int"))
     )
-    placed = stored(placed.select(*records.columns, "place", "shard"), "sharded-records")
+    kept = ["record", "key", "size", *(["others"] if others else [])]
+    placed = stored(placed.select(*kept, "place", "shard"), "sharded-records")
     firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return placed.join(F.broadcast(firsts), "shard").select(
-        *records.columns, "shard", (F.col("place") - F.col("first")).alias("slot"))
+        "record", "key", "size", *(["others.*"] if others else []), "shard", (F.col("place") - F.col("first")).alias("slot"))
 
 
 def document_records(docs: DataFrame) -> DataFrame:

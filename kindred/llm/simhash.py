@@ -5,9 +5,11 @@ bits of every 23-bit word, so a segment decodes to the number of one codeword.
 codewords are those of all words at most one bit away, six as a rule: if two segments differ in one
 bit at most, the codeword of one is among the near ones of the other.
 
-Two fingerprints that differ in at most three bits differ by at most one bit in two of their segments.  So
-each fingerprint is filed under the near codewords of every pair of segments and looked up
-under its own ones, and the pairs that meet are verified by their true distance.  No link is missed.
+Two fingerprints that differ in at most three bits are alike in one of two ways.  Either no segment differs in more than
+one bit: then the first two segments have near codewords, and one half of the third is equal.  Or a segment differs in two bits or more:
+then of the other two, one is equal and one has a near codeword.  Each fingerprint is filed under its near codewords for all of
+these cases and looked up under its own ones, and the pairs that meet are verified by their true distance.  No link is
+missed, and as a key holds 31 bits or more, fingerprints that are not alike seldom meet, also among billions.
 
 Documents with equal fingerprints are merged before that, so copies never meet as pairs.
 """
@@ -15,7 +17,7 @@ Documents with equal fingerprints are merged before that, so copies never meet a
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import combinations, islice
+from itertools import combinations, islice, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 # First bit and width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# Keys under which a fingerprint is looked up: two for the halves of the last segment, six for ordered pairs of segments.
+KEYS = 8
 # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 generates the code.
 GENERATOR = 0b101011100011
 # Shingles whose bits are counted at a time.
@@ -77,27 +81,38 @@ def codewords(words: np.ndarray) -> np.ndarray:
     return (words ^ errors[low[words & 255] ^ middle[words >> 8 & 255] ^ high[words >> 16]]) >> 11
 
 
+def _near(word: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The near codewords of each segment, its own one first, and which of them are no repeats."""
+    ball = codewords(word[:, None] ^ np.array([0, *(1 << b for b in range(width))], np.int32)).astype(np.int64)
+    order = np.argsort(ball, axis=1, kind="stable")
+    ordered = np.take_along_axis(ball, order, 1)
+    fresh = np.ones(ball.shape, bool)
+    np.put_along_axis(fresh, order[:, 1:], ordered[:, 1:] != ordered[:, :-1], 1)
+    front = np.argsort(~fresh, axis=1, kind="stable")[:, :fresh.sum(1).max(initial=1)]  # few columns are left
+    return np.take_along_axis(ball, front, 1), np.take_along_axis(fresh, front, 1)
+
+
 def _keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``own`` [fingerprint, 3]; ``near`` keys one after another, and how many each fingerprint has."""
-    own, near, fresh = [], [], []
-    for first, width in SEGMENTS:
-        word = (fingerprints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int32)
-        ball = codewords(word[:, None] ^ np.array([0, *(1 << b for b in range(width))], np.int32))
-        own.append(ball[:, 0].astype(np.int64))
-        ball = np.sort(ball, axis=1)
-        first_of = np.ones(ball.shape, bool)
-        first_of[:, 1:] = ball[:, 1:] != ball[:, :-1]
-        width = first_of.sum(1).max(initial=1)  # to the front, so few columns are left
-        order = np.argsort(~first_of, axis=1, kind="stable")[:, :width]
-        near.append(np.take_along_axis(ball, order, 1).astype(np.int64))
-        fresh.append(np.take_along_axis(first_of, order, 1))
-    mine, theirs, real = [], [], []
-    for number, (i, j) in enumerate(combinations(range(3), 2)):
-        mine.append(number << 24 | own[i] << 12 | own[j])
-        theirs.append((number << 24 | near[i][:, :, None] << 12 | near[j][:, None, :]).reshape(len(fingerprints), -1))
-        real.append((fresh[i][:, :, None] & fresh[j][:, None, :]).reshape(len(fingerprints), -1))
+    """``own`` [fingerprint, KEYS]; ``near`` keys one after another, and how many each fingerprint has."""
+    words = [(fingerprints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int32) for first, width in SEGMENTS]
+    near = [_near(word, width) for word, (_, width) in zip(words, SEGMENTS, strict=True)]
+    own, filed, real = [], [], []
+
+    def add(exact: np.ndarray, codes: np.ndarray, fresh: np.ndarray) -> None:
+        """Files an equal part together with codes, of which the first column is looked up."""
+        keys = len(own) << 48 | exact[:, None].astype(np.int64) << 24 | codes
+        own.append(keys[:, 0])
+        filed.append(keys)
+        real.append(fresh)
+
+    both = [part.reshape(len(fingerprints), -1) for part in (
+        near[0][0][:, :, None] << 12 | near[1][0][:, None, :], near[0][1][:, :, None] & near[1][1][:, None, :])]
+    for half in (words[2] & 0x3FF, words[2] >> 10):
+        add(half, *both)
+    for i, j in permutations(range(3), 2):
+        add(words[i], *near[j])
     real = np.hstack(real)
-    return np.stack(mine, 1), np.hstack(theirs)[real], real.sum(1)
+    return np.stack(own, 1), np.hstack(filed)[real], real.sum(1)
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     @F.arrow_udf("array<long>")
     def own_keys(column: pa.Array) -> pa.Array:
         own, _, _ = _keys(column.to_numpy(zero_copy_only=False).view(np.uint64))
-        return pa.ListArray.from_arrays(np.arange(0, own.size + 1, 3, dtype=np.int32), own.ravel())
+        return pa.ListArray.from_arrays(np.arange(0, own.size + 1, KEYS, dtype=np.int32), own.ravel())
 
     @F.arrow_udf("array<long>")
     def near_keys(column: pa.Array) -> pa.Array:

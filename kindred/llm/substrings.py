@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,8 @@ from kindred.llm.tables import read, small_batches, whole_text
 
 WINDOW_WORDS = 35
 PREFIX_WORDS = 8
-# Odd multipliers of the rolling hashes over bytes and over words.
-BYTE_FACTOR, WORD_FACTOR = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
-SPACE = np.zeros(256, bool)
-SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Odd multiplier of the rolling hash over the hashes of words.
+WORD_FACTOR = 0xD1342543DE82EF95
 
 KEPT = "struct<n_words: long, n_removed: long, text: string>"
 
@@ -74,12 +73,10 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def _nodes(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of a text with one window or more: the prefix that stands for each window, the window's own node, and the
     filed prefixes, each as often as it is filed."""
-    gap = SPACE[np.frombuffer(text, np.uint8)]
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], gap, [True]])))
-    starts, ends = edges[::2], edges[1::2]
-    if len(starts) < window:
+    split = text.split()
+    if len(split) < window:
         return (np.zeros(0, np.uint64),) * 3
-    words = _stretches(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), BYTE_FACTOR, starts, ends)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, len(split))
     at, depth = np.arange(len(words)), min(PREFIX_WORDS, window)
     prefixes = _stretches(words, WORD_FACTOR, at[:len(at) - depth + 1], at[:len(at) - depth + 1] + depth)
     width = window - depth + 1

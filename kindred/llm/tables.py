@@ -26,6 +26,14 @@ def whole_text(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put after it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # Text sent to a Python worker at a time.  Texts have no longest length, so a count of rows bounds nothing.
 BATCH_BYTES = 4 << 20
 
