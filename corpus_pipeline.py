@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import exact, language, packing, secrets, simhash
-from kindred.llm.tables import read, stored, whole_text
+from kindred.llm.tables import free_name, read, stored, whole_text
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A raw byte takes 8 bits: what the best language model can't code in less is not text of a known language.
@@ -21,8 +21,9 @@ MOST_BITS_PER_BYTE = 8.0
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts without letters and those that no known language explains."""
-    found = docs.withColumn("_found", language.identify(language.train_on(docs), F.col("text")))
-    kept = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.bits_per_byte") < MOST_BITS_PER_BYTE)
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, language.identify(language.train_on(docs), F.col("text")))
+    kept = (F.col(name)["lang"] != language.UNKNOWN) & (F.col(name)["bits_per_byte"] < MOST_BITS_PER_BYTE)
     return found.where(kept).select(*docs.columns)
 
 
@@ -33,11 +34,12 @@ def _name(doc_id: str, text_sha256: Column) -> Column:
 
 def _named_once(docs: DataFrame, names: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``name`` in ``chosen``; ``names`` holds those of all rows."""
-    named = docs.withColumn("_name", _name("doc_id", F.sha2(whole_text(), 256)))
-    kept = named.join(chosen.select(F.col("name").alias("_name")), "_name", "left_semi")
+    name = free_name(docs, "_name")
+    named = docs.withColumn(name, _name("doc_id", F.sha2(whole_text(), 256)))
+    kept = named.join(chosen.select(F.col("name").alias(name)), name, "left_semi")
     # Only a table with repeated rows pays for another shuffle of its texts.
     if names.groupBy("name").count().where("count > 1").take(1):
-        kept = kept.dropDuplicates(["_name"])
+        kept = kept.dropDuplicates([name])
     return kept.select(*docs.columns)
 
 
