@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from kindred.config import DEFAULT_K, RANK_DECIMALS
 from kindred.functions.vectors import as_double, is_usable, pack_sparse, unpack_sparse
-from kindred.operators.skew import salted_join
+from kindred.operators.skew import salted_join, salts_by_count
 
 # Memory budget of one block of vectors inside a task (bytes, as float64).
 BLOCK_BYTES = 32 << 20
@@ -259,13 +259,15 @@ def knn_join(
 def _share_identical(q: DataFrame, c: DataFrame, k: int, *, dim: int, query_key: str, qk_type: str, out_key: str,
                      integer_valued: bool, row_counts: tuple[int, int], sparse: bool) -> DataFrame:
     # One representative key per distinct vector; arrays are valid grouping and join keys.
-    reps = q.groupBy("_v").agg(F.min("_qk").alias("_rep"))
-    members = salted_join(q, reps, ["_v"], spread_by=["_qk"]).select("_qk", "_rep")
+    groups = q.groupBy("_v").agg(F.min("_qk").alias("_rep"), F.count("*").alias("n"))
+    by_vector, by_rep = salts_by_count(groups, row_counts[0], "_v", "_rep")
+    reps = groups.drop("n")
+    members = salted_join(q, reps, ["_v"], salts=by_vector, spread_by=["_qk"]).select("_qk", "_rep")
     found = knn_join(reps.select(F.col("_rep").alias("_qk"), "_v"), c.select(F.col("_ck").alias("_ck"), "_v"), k,
                      dim=dim, query_key="_qk", corpus_key="_ck", query_vector="_v", corpus_vector="_v",
                      neighbour_key="_nk", integer_valued=integer_valued, row_counts=row_counts, sparse=sparse)
     found = found.select(F.col("_qk").alias("_rep"), "rank", "_nk", "distance")
-    out = salted_join(members, found, ["_rep"], spread_by=["_qk"])
+    out = salted_join(members, found, ["_rep"], salts=by_rep, spread_by=["_qk"])
     return out.select(F.col("_qk").alias(query_key), "rank", F.col("_nk").alias(out_key), "distance")
 
 

@@ -29,7 +29,7 @@ from kindred.functions.text import lead_sentences, query_text, strip_html
 from kindred.functions.vectors import hashed_embedding
 from kindred.operators.answers import answers_by_question
 from kindred.operators.knn import knn_join
-from kindred.operators.skew import salted_join
+from kindred.operators.skew import salted_join, salts_by_count
 from kindred.operators.versions import current_questions, distinct_answers, one_per_key
 from kindred.plans.corpus import build_default_corpus, usable_vectors
 from kindred.plans.ingest import parse_feedback, parse_search_requests
@@ -173,7 +173,9 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
     if summarise:
         text = lead_sentences(text)
     texts = accepted.select("request_id", text.alias("_text"))
-    distinct = texts.groupBy("_text").agg(F.min("request_id").alias("_rep"))
+    groups = texts.groupBy("_text").agg(F.min("request_id").alias("_rep"), F.count("*").alias("n"))
+    by_text, by_rep = salts_by_count(groups, search_log.count(), "_text", "_rep")
+    distinct = groups.drop("n")
     if weights is None:
         queries = distinct.select(F.col("_rep").alias("request_id"), hashed_embedding("_text").alias("embedding"))
     else:
@@ -181,8 +183,8 @@ def search_text(search_log: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, su
                                  key="request_id")
     vectors = corpus.where(F.col("embedding").isNotNull()).select("id", "embedding")
     found = knn_join(queries, vectors, k, dim=HASHED_DIM, integer_valued=weights is None, sparse=True)
-    members = salted_join(texts, distinct, ["_text"], spread_by=["request_id"]).select("request_id", "_rep")
-    shared = salted_join(members, found.withColumnRenamed("request_id", "_rep"), ["_rep"], spread_by=["request_id"])
+    members = salted_join(texts, distinct, ["_text"], salts=by_text, spread_by=["request_id"]).select("request_id", "_rep")
+    shared = salted_join(members, found.withColumnRenamed("request_id", "_rep"), ["_rep"], salts=by_rep, spread_by=["request_id"])
     return attach_ticket_text(shared.drop("_rep"), corpus)
 
 
