@@ -322,6 +322,19 @@ def test_search_stream_answers_each_request_once(spark):
     wanted = request_vectors.where(F.col("request_id").isin("r0", "r1", "r2", "r3"))
     batch = sorted((r["request_id"], r["rank"], r["id"]) for r in search(wanted, corpus_vectors, tickets, dim=64).collect())
     assert streamed == batch and len(batch) == 20
+    # Another file brings a retry and a new request: answered ids come from the state, not from a table of all of them.
+    spark.createDataFrame([("r0", at(7), "{}"), ("r5", at(8), "{}")], schemas.SEARCH_LOG).coalesce(1).write.parquet(os.path.join(folder, "part3"))
+    q = start_search_stream(spark, os.path.join(folder, "part*"), request_vectors, corpus_vectors, tickets, f"{workspace}/out", f"{workspace}/cp")
+    q.awaitTermination()
+    (state,) = q.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 6 and sorted(os.listdir(f"{workspace}/out".removeprefix("file:"))) == ["matches", "pending"]
+    later = [r["request_id"] for r in read_stream_matches(spark, f"{workspace}/out").collect()]
+    assert len(later) == 25 and later.count("r5") == later.count("r0") == 5
+    # The same files with ids that may be let go after two days.
+    q = start_search_stream(spark, os.path.join(folder, "part*"), request_vectors, corpus_vectors, tickets, f"{workspace}/short",
+                            f"{workspace}/short-cp", retries_within="2 days")
+    q.awaitTermination()
+    assert sorted(r["request_id"] for r in read_stream_matches(spark, f"{workspace}/short").collect()) == sorted(later)
 
 
 def test_question_versions_merge(spark):
