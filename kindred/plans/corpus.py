@@ -122,25 +122,43 @@ def _content_hash(*columns: str) -> Column:
     return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
 
 
-def source_versions(questions: DataFrame, answers: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``id, version`` for every question: a hash of its current title, body and accepted answer, its replies and
-    its vectors.  Texts are hashed where they are read, so only numbers are shuffled."""
-    asked = questions.select("id", "accepted_answer_id", "last_activity_date", _content_hash("title", "body").alias("question"))
-    asked = current_questions(asked, "accepted_answer_id", "question")
-    answered = answers_by_question(asked, one_per_key(answers.select("id", _content_hash("body").alias("answer")), "id"))
+# Of each source table, the columns that versions need as they are, and those of which a hash is enough.
+VERSIONED = {
+    "questions": (["id", "accepted_answer_id", "last_activity_date"], ["title", "body"]),
+    "answers": (["id"], ["body"]),
+    "summary_replies": (["id"], ["replied_at", "response"]),
+    "ticket_vectors": (["id"], ["embedding"]),
+}
+
+
+def source_hashes(name: str, rows: DataFrame, *carried: str) -> DataFrame:
+    """The rows of one source table with a ``hash`` in place of texts and vectors, and any other columns that are named."""
+    kept, hashed = VERSIONED[name]
+    if name == "ticket_vectors":
+        rows = rows.where(F.col("model") == MODEL_A)
+    return rows.select(*kept, _content_hash(*hashed).alias("hash"), *carried)
 
-    def combined(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+
+def versions_of_hashes(questions: DataFrame, answers: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:
+    """:func:`source_versions` of tables that :func:`source_hashes` has read."""
+    asked = current_questions(questions.withColumnRenamed("hash", "question"), "accepted_answer_id", "question")
+    answered = answers_by_question(asked, one_per_key(answers.select("id", F.col("hash").alias("answer")), "id"))
+
+    def combined(rows: DataFrame, name: str) -> DataFrame:
         # A sum doesn't depend on the order of rows, and repeated rows don't cancel out.
-        hashes = rows.select("id", _content_hash(*columns).cast("decimal(20,0)").alias("_h"))
-        return hashes.groupBy("id").agg(F.sum("_h").alias(name))
+        return rows.groupBy("id").agg(F.sum(F.col("hash").cast("decimal(20,0)")).alias(name))
 
-    reply = combined(replies, "reply", "replied_at", "response")
-    vector = combined(vectors.where(F.col("model") == MODEL_A), "vector", "embedding")
-    parts = asked.join(answered, "id", "left").join(reply, "id", "left").join(vector, "id", "left")
+    parts = asked.join(answered, "id", "left").join(combined(replies, "reply"), "id", "left").join(combined(vectors, "vector"), "id", "left")
     version = _content_hash("question", "accepted_answer_id", "answer", "reply", "vector")
     return parts.select("id", version.alias("version"))
 
 
+def source_versions(questions: DataFrame, answers: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``id, version`` for every question: a hash of its current title, body and accepted answer, its replies and
+    its vectors.  Texts are hashed where they are read, so only numbers are shuffled."""
+    return versions_of_hashes(*map(source_hashes, VERSIONED, (questions, answers, replies, vectors)))
+
+
 def reply_failures(replies: DataFrame) -> DataFrame:
     """Replies that yield no summary, with the reason; failed rows are reported, not dropped."""
     return replies.select("id", "model", "replied_at", reply_failure("response").alias("reason")).where(
@@ -238,18 +256,30 @@ def refresh_corpus(
         changed = _differing(fresh, store.scan_corpus(spark, corpus_location))
     else:
         ids = store.replace_table(versions.join(recorded, ["id", "version"], "left_anti").select("id"), f"{workspace}/ids")
-        questions, replies, vectors = (t.join(ids, "id", "left_semi") for t in (questions, replies, vectors))
-        answers = accepted_answers(answers.select("id", "body"), questions)
-        changed = enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors)
+        changed = tickets_of(ids, questions, answers, replies, vectors)
+    n_changed = store_changes(corpus_location, changed, versions, workspace, recorded is None)
+    store.drop_table(spark, workspace)
+    return corpus_location, n_changed
+
+
+def tickets_of(ids: DataFrame, questions: DataFrame, answers: DataFrame, replies: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The corpus rows of the tickets in ``ids`` alone."""
+    questions, replies, vectors = (t.join(ids, "id", "left_semi") for t in (questions, replies, vectors))
+    answers = accepted_answers(answers.select("id", "body"), questions)
+    return enrich_with_stored_models(prepare_tickets(questions, answers), replies, vectors)
+
+
+def store_changes(corpus_location: str, changed: DataFrame, versions: DataFrame, workspace: str, unrecorded: bool = False) -> int:
+    """Put changed rows into a stored corpus, record the versions if there are any or none were recorded, and count the rows."""
+    spark = changed.sparkSession
     # The changed rows are stored first: the bucket rewrite must not read the corpus it replaces.
     changed = store.replace_table(changed, f"{workspace}/changed")
     n_changed = changed.count()
     if n_changed:
         store.replace_buckets(spark, corpus_location, changed, f"{workspace}/buckets")
-    if n_changed or recorded is None:
+    if n_changed or unrecorded:
         store.record_versions(versions, corpus_location)
-    store.drop_table(spark, workspace)
-    return corpus_location, n_changed
+    return n_changed
 
 
 def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
