@@ -132,7 +132,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     looked_up = prints.select(F.explode(own_keys("fingerprint")).alias("key"), F.col("fingerprint").alias("a"), F.col("id").alias("id_a"))
     filed = prints.select(F.explode(near_keys("fingerprint")).alias("key"), F.col("fingerprint").alias("b"), F.col("id").alias("id_b"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return looked_up.join(filed, "key").where((F.col("a") != F.col("b")) & (distance <= MAX_DISTANCE)).select("id_a", "id_b")
+    # Spark takes both sides to be as small as the fingerprints that they come from, and would gather one of them on the driver.
+    return looked_up.join(filed.hint("merge"), "key").where((F.col("a") != F.col("b")) & (distance <= MAX_DISTANCE)).select("id_a", "id_b")
 
 
 def near_duplicates(docs: DataFrame, *others: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
