@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kindred.operators import knn
 from kindred.operators.answers import accepted_answers, attach_answers, distinct_answer_ids
 from kindred.operators.cells import ann_search, train_cells
 from kindred.operators.components import connected_components
@@ -226,3 +227,20 @@ def test_connected_components_of_a_long_chain(spark):
     found = connected_components(edges).collect()
     assert len(found) == 200
     assert {r.component for r in found} == {1}
+
+
+def test_likely_largest_misses_none_and_looks_at_few():
+    rng = np.random.default_rng(3)
+    for rows, k in ((5000, 5), (4097, 1), (300, 5), (100, 40), (3, 5)):
+        s = rng.standard_normal((rows, 20)).astype(np.float32)
+        s[:, 0] = -np.inf
+        found = set(zip(*(x.tolist() for x in knn.likely_largest(s, k, np.full(20, -np.inf, np.float32), 1e-5)), strict=True))
+        assert {(q, int(c)) for q in range(1, 20) for c in np.argsort(-s[:, q])[:k]} <= found
+        assert all(q for q, _ in found) and len(found) <= 19 * 3 * k
+
+
+def test_copies_of_a_search_stay_few():
+    """Every row is copied to each block of the other side, so blocks must be large: here for a million of rows on both sides."""
+    for dim, most in ((64, 10), (1024 // knn.SPARSE_PART, 40)):
+        queries, corpus = knn._block_counts(1_000_000, 1_000_000, dim, 12)
+        assert queries + corpus <= most
