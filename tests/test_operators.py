@@ -1,8 +1,10 @@
 """Relational operators against brute-force versions on rows built here."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,3 +246,16 @@ def test_copies_of_a_search_stay_few():
     for dim, most in ((64, 10), (1024 // knn.SPARSE_PART, 40)):
         queries, corpus = knn._block_counts(1_000_000, 1_000_000, dim, 12)
         assert queries + corpus <= most
+
+
+def test_grouping_a_crowd_takes_little_memory():
+    """All 16 million pairs of these vectors are near; a task holds a tile of them at a time."""
+    v = 1 + 1e-3 * np.random.default_rng(4).standard_normal((4000, 16))
+    side = pa.table({"_ck": np.arange(4000), "_v": pa.array(list(v), pa.list_(pa.float64()))})
+    group = knn._forest_blocks(16, 0.1, pa.schema([("id_a", pa.int64()), ("id_b", pa.int64())]))
+    tracemalloc.start()
+    links = group((0, 0), side, side)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links["id_a"].to_pylist()) == {0} and len(links) == 3999
+    assert peak < 250e6
