@@ -1,7 +1,9 @@
 """All stages in a row over a small table made up for the test."""
 
 import corpus_pipeline
+from kindred.llm import simhash
 from kindred.llm.tables import stored
+from tests.test_plans import explained
 
 
 def test_stages_keep_columns_and_every_clean_document(spark):
@@ -33,3 +35,12 @@ def test_rows_without_an_id_of_their_own(spark):
     assert len(packed) == len({(r.sequence_id, r.offset) for r in packed}) == len(rows)
     assert all(len(r.ids) == 4 * r.length for r in packed)
     assert len({bytes(r.ids) for r in packed}) == len({t for _, t in rows})
+
+
+def test_near_copies_are_joined_by_key(spark, monkeypatch):
+    """The links that the stage for near copies follows never gather on one machine, however small Spark takes them to be."""
+    plans, components = [], simhash.connected_components
+    monkeypatch.setattr(simhash, "connected_components", lambda links, *ends: plans.append(explained(links, "simple")) or components(links, *ends))
+    docs = spark.createDataFrame([(1, "one text"), (2, "another text"), (3, "one text")], "doc_id long, text string")
+    assert corpus_pipeline.distinct_documents(spark, docs, "").count() == 2
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
