@@ -42,3 +42,13 @@ def test_few_pairs_are_compared_and_none_of_the_nearest_is_missed(monkeypatch, g
         expected = np.lexsort((ids[:visible], np.round(exact[i, :visible], 9)))[:K]
         assert columns[first & (rows == i)].tolist() == expected.tolist()
     assert sum(compared) < len(q) * len(c) / 2
+
+
+def test_sparse_whole_numbers_travel_as_floats(spark):
+    rng = np.random.default_rng(5)
+    counts = np.where(rng.random((60, 32)) < 0.2, rng.integers(1, 9, (60, 32)) * 1.0, 0.0)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(counts.tolist())], "id long, embedding array<double>")
+    found = [knn.knn_join(rows, rows, K, dim=32, query_key="id", neighbour_key="near", integer_valued=True, sparse=sparse)
+             for sparse in (False, True)]
+    assert "array<float>" in found[1]._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, found[0].collect())) == sorted(map(tuple, found[1].collect()))
