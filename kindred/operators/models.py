@@ -32,6 +32,9 @@ from kindred.sources.store import EmbedderMismatch
 BatchModel = Callable[[list[str]], list]
 ModelFactory = Callable[[], BatchModel]
 
+# Calls of a model whose results a task holds at a time: a thousand texts with vectors of 1,024 numbers take some 70 MB.
+CALLS_HELD = 16
+
 
 @dataclass(frozen=True)
 class CorpusModels:
@@ -49,6 +52,13 @@ class CorpusModels:
     batch_size: int = 64
 
 
+def _parts(batches: Iterator[pd.DataFrame], batch_size: int) -> Iterator[pd.DataFrame]:
+    """The rows in parts small enough to hold their results in memory."""
+    for pdf in batches:
+        for start in range(0, len(pdf), CALLS_HELD * batch_size):
+            yield pdf.iloc[start:start + CALLS_HELD * batch_size]
+
+
 def _run_batches(texts: list, model: BatchModel, batch_size: int, retries: int) -> tuple[list, list]:
     results: list = [None] * len(texts)
     errors: list = [None] * len(texts)
@@ -94,7 +104,7 @@ def apply_text_model(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
-        for pdf in batches:
+        for pdf in _parts(batches, batch_size):
             texts = [None if pd.isna(t) else str(t) for t in pdf[text_col]]
             results, errors = _run_batches(texts, model, batch_size, retries)
             for i, r in enumerate(results):
@@ -136,7 +146,7 @@ def apply_embedding_model(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
-        for pdf in batches:
+        for pdf in _parts(batches, batch_size):
             texts = [None if pd.isna(t) else str(t) for t in pdf[text_col]]
             results, errors = _run_batches(texts, model, batch_size, retries)
             vectors = []

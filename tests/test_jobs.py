@@ -1,8 +1,10 @@
 """Jobs on rows built here: storage safety, feedback rules, streams and supplied models."""
 
 import datetime as dt
+import itertools
 import os
 import tempfile
+import weakref
 
 import numpy as np
 import pytest
@@ -236,6 +238,27 @@ def test_insights_on_built_rows(spark):
     assert gaps == [("same issue", 2, 2)]
 
 
+def test_a_model_task_holds_few_vectors_at_a_time(spark):
+    def counting():
+        class Vector(list):
+            """A vector that can be counted while it is in memory."""
+
+        held, numbers = weakref.WeakValueDictionary(), itertools.count()
+
+        def model(texts):
+            out = [Vector([0.0]) for _ in texts]
+            held.update(zip(numbers, out))
+            for vector in out:
+                vector[0] = float(len(held))
+            return out
+
+        return model
+
+    texts = spark.range(8000).repartition(1).select(F.col("id").cast("string").alias("text"))
+    rows = apply_embedding_model(texts, "text", counting, 1).agg(F.count("embedding"), F.max(F.col("embedding")[0])).first()
+    assert rows[0] == 8000 and rows[1] < 4000
+
+
 def test_supplied_models_reproduce_the_offline_corpus_and_search(spark):
     from kindred.operators.models import LeadSentenceModel
     from kindred.plans.prepare import prepare_tickets
