@@ -55,6 +55,17 @@ def test_pruned_pairs_and_minima(spark, monkeypatch, threshold):
         assert compared <= blocks * (blocks + 1) / 2
 
 
+def test_crowded_vectors_are_sent_to_few_blocks(spark, monkeypatch):
+    """Around each of eight centres, vectors point in so many directions that no plane keeps them apart."""
+    monkeypatch.setattr(knn, "REFERENCE_ROWS", 32)
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((8, 64))
+    vectors = centres[rng.integers(0, 8, 6000)] + 0.7 * rng.standard_normal((6000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, embedding array<double>")
+    left, right = knn.self_block_pairs(df, 0.02, dim=64)
+    assert left.count() + right.count() < 3 * 6000
+
+
 def test_merged_corpus(spark):
     """Every id appears once, answers survive, and what is left lies apart."""
     folder = data_dir("sf0.01")
