@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from kindred import schemas
 from kindred.config import new_workspace
 from kindred.operators import knn
 from kindred.plans import duplicates, replay, search
@@ -66,6 +67,21 @@ def test_crowded_vectors_are_sent_to_few_blocks(spark, monkeypatch):
     assert left.count() + right.count() < 3 * 6000
 
 
+def test_only_vectors_of_many_tickets_are_split(spark, monkeypatch):
+    ways = []
+    join = duplicates.salted_join
+    monkeypatch.setattr(duplicates, "salted_join", lambda *a, **how: ways.append(how.get("salts")) or join(*a, **how))
+    start = dt.datetime(2025, 1, 1)
+    posted = [start + dt.timedelta(hours=i) for i in range(400)]
+    questions = spark.createDataFrame([(i, "Title", "Body", None, "p", 7, t, t) for i, t in enumerate(posted)], schemas.QUESTIONS)
+    vectors = np.random.default_rng(6).standard_normal((400, 64))
+    vectors[::2] = vectors[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, embedding array<float>")
+    judged = duplicates.avoidable_tickets(questions, spark.createDataFrame([], schemas.ANSWERS), vectors).collect()
+    assert sorted(r.id for r in judged if r.repeats) == list(range(2, 400, 2)) and len(judged) == 400
+    assert [list(salts.values()) for salts in ways] == [[4]]
+
+
 def test_merged_corpus(spark):
     """Every id appears once, answers survive, and what is left lies apart."""
     folder = data_dir("sf0.01")
